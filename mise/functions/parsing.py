@@ -66,17 +66,13 @@ def split_terms(terms_text: Column) -> Column:
     """Splits a comma-separated search argument into its list of terms.
 
     Every comma splits; empty pieces at the end are dropped while leading and
-    inner empty pieces stay, and an empty text is the single term ``''``.
-    Terms are neither trimmed nor case-folded. A NULL text gives NULL.
+    inner empty pieces stay, an empty text is the single term ``''`` and a
+    text of commas only has no terms. Terms are neither trimmed nor
+    case-folded. A NULL text gives NULL.
     """
-    pieces = F.split(terms_text, ",", -1)
-    # Drop trailing empty pieces: keep the prefix up to the last non-empty piece.
-    last_kept = F.aggregate(
-        F.sequence(F.lit(1), F.size(pieces)),
-        F.lit(0),
-        lambda acc, i: F.when(F.element_at(pieces, i) != "", i).otherwise(acc),
+    kept = F.regexp_replace(terms_text, ",+$", "")
+    return (
+        F.when(terms_text == "", F.array(F.lit("")))
+        .when(kept == "", F.array().cast("array<string>"))
+        .otherwise(F.split(kept, ",", -1))
     )
-    trimmed = F.slice(pieces, 1, last_kept)
-    return F.when(terms_text.isNull(), F.lit(None)).when(
-        terms_text == "", F.array(F.lit(""))
-    ).otherwise(trimmed)

@@ -39,27 +39,35 @@ def _end() -> Column:
     return F.col(END_TIME)
 
 
-def collapse_repeats(actions: DataFrame) -> DataFrame:
-    """Distinct action rows with ``copies``, the number of exact repeats."""
-    return actions.groupBy(*ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def collapse_repeats(actions: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct action rows with ``copies``, the number of exact repeats.
+
+    ``within`` names extra columns that keep rows apart, such as a source file.
+    """
+    return actions.groupBy(*within, *ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _times(start: Column, end: Column) -> Column:
     return F.struct(start.alias("s"), end.alias("e"))
 
 
-def _with_previous(actions: DataFrame, lag: tuple[str, ...]) -> DataFrame:
-    return ordered_scan(collapse_repeats(actions), [VIDEO_ID], ROW_ORDER, lag=lag)
+def _with_previous(
+    actions: DataFrame, lag: tuple[str, ...], within: tuple[str, ...] = ()
+) -> DataFrame:
+    return ordered_scan(
+        collapse_repeats(actions, within), [*within, VIDEO_ID], ROW_ORDER, lag=lag
+    )
 
 
-def overlap_flags(actions: DataFrame) -> DataFrame:
+def overlap_flags(actions: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Distinct rows with how many of their copies are overlap rows.
 
     The first copy overlaps when its start lies within the previous row's
     closed interval. Every later copy overlaps the copy just before it exactly
-    when its own start is not after its end.
+    when its own start is not after its end. ``within`` names extra columns
+    that separate videos, such as the file the rows came from.
     """
-    scanned = _with_previous(actions, (START_TIME, END_TIME))
+    scanned = _with_previous(actions, (START_TIME, END_TIME), within)
     first = F.coalesce(
         F.col("has_prev") & _start().between(F.col("prev_start_time"), F.col("prev_end_time")),
         F.lit(False),

@@ -18,16 +18,18 @@ from mise.functions.parsing import export_fields, typed_action_columns
 from mise.schema import ACTION_COLUMNS, EXPORT_FIELDS_SCHEMA
 
 
-def parse_action_lines(lines: DataFrame) -> DataFrame:
+def parse_action_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Types every non-empty export line into an action row with its source.
 
     A header line is an ordinary row (its times are unreadable, so NULL).
+    With ``keep_text`` the raw ``line`` stays beside the typed columns.
     """
+    source = ["file_name", "line_no"] + (["line"] if keep_text else [])
     fields = export_fields(F.col("line")).alias("f")
     return (
         lines.where(F.col("line") != "")
-        .select("file_name", "line_no", fields)
-        .select("file_name", "line_no", *typed_action_columns(F.col("f")))
+        .select(*source, fields)
+        .select(*source, *typed_action_columns(F.col("f")))
     )
 
 
