@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mise.operators.ranking import top_k
-from mise.operators.scan import ordered_scan
+from mise.operators.scan import has_hot_group, max_group_rows, ordered_scan
 from mise.schema import ACTION, ACTION_COLUMNS, END_TIME, INGREDIENT, START_TIME, VIDEO_ID
 
 # The order of rows inside a video for neighbour measures.
@@ -51,12 +51,25 @@ def _times(start: Column, end: Column) -> Column:
     return F.struct(start.alias("s"), end.alias("e"))
 
 
-def _with_previous(
+def with_previous(
     actions: DataFrame, lag: tuple[str, ...], within: tuple[str, ...] = ()
 ) -> DataFrame:
-    return ordered_scan(
-        collapse_repeats(actions, within), [*within, VIDEO_ID], ROW_ORDER, lag=lag
+    """Rows with the previous row's ``lag`` columns, and ``copies`` per row.
+
+    When a video is too large for one task, exact repeats are first collapsed
+    (map-side) so the range split can cut between any two rows; a repeat's
+    predecessor is then its own earlier copy. Otherwise every row is its own
+    entry with ``copies`` 1: repeats sit next to each other in the window
+    order, which gives the same results without the extra aggregation.
+    """
+    group = [*within, VIDEO_ID]
+    split = has_hot_group(actions, group, max_group_rows(actions))
+    rows = (
+        collapse_repeats(actions, within)
+        if split
+        else actions.select(*within, *ACTION_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
     )
+    return ordered_scan(rows, group, ROW_ORDER, lag=lag, split=split)
 
 
 def overlap_flags(actions: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
@@ -67,7 +80,7 @@ def overlap_flags(actions: DataFrame, within: tuple[str, ...] = ()) -> DataFrame
     when its own start is not after its end. ``within`` names extra columns
     that separate videos, such as the file the rows came from.
     """
-    scanned = _with_previous(actions, (START_TIME, END_TIME), within)
+    scanned = with_previous(actions, (START_TIME, END_TIME), within)
     first = F.coalesce(
         F.col("has_prev") & _start().between(F.col("prev_start_time"), F.col("prev_end_time")),
         F.lit(False),
@@ -136,7 +149,7 @@ def longest_by_span(actions: DataFrame, k: int = 1) -> DataFrame:
 
 def _gap_parts(actions: DataFrame) -> DataFrame:
     """Distinct rows with the gap of their first copy and of their later copies."""
-    scanned = _with_previous(actions, (END_TIME,))
+    scanned = with_previous(actions, (END_TIME,))
     return scanned.select(
         *ACTION_COLUMNS,
         "copies",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mise.operators.intervals import ROW_ORDER, overlap_flags, overlap_rows, collapse_repeats
+from mise.operators.intervals import with_previous, overlap_flags, overlap_rows
 from mise.operators.scan import ordered_scan
 from mise.schema import ACTION, ACTION_COLUMNS, END_TIME, INGREDIENT, START_TIME, VIDEO_ID
 
@@ -41,8 +41,7 @@ def action_transitions(actions: DataFrame) -> DataFrame:
     every row with a successor gives one (action, next_action) pair. A row
     repeated m times follows itself m - 1 times.
     """
-    distinct = collapse_repeats(actions.where(F.col(VIDEO_ID).isNotNull()))
-    scanned = ordered_scan(distinct, [VIDEO_ID], ROW_ORDER, lag=(ACTION,))
+    scanned = with_previous(actions.where(F.col(VIDEO_ID).isNotNull()), (ACTION,))
     steps = F.array(
         F.struct(
             F.col(f"prev_{ACTION}").alias("action"),
@@ -66,9 +65,9 @@ def action_transitions(actions: DataFrame) -> DataFrame:
 def action_log_quality_summary(actions: DataFrame) -> DataFrame:
     """One row counting the kinds of dirt in the action log.
 
-    Built from one pass: exact repeats are collapsed with their counts, the
-    overlap flags are added, the rows are summed per video and the videos are
-    summed into the single row. Empty input gives zeros.
+    The overlap flags are added to the rows, everything is counted per video
+    (distinct rows included) and the videos are summed into the single row.
+    Empty input gives zeros.
     """
     flags = overlap_flags(actions)
     copies = F.col("copies")
@@ -78,7 +77,8 @@ def action_log_quality_summary(actions: DataFrame) -> DataFrame:
 
     per_video = flags.groupBy(VIDEO_ID).agg(
         F.sum(copies).alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+        # A struct is never NULL, so rows with NULL fields are counted too.
+        F.count_distinct(F.struct(START_TIME, END_TIME, ACTION, INGREDIENT)).alias("distinct_rows"),
         rows_where(F.col(START_TIME).isNull()).alias("null_start_rows"),
         rows_where(F.col(END_TIME).isNull()).alias("null_end_rows"),
         rows_where(F.col(ACTION).isNull()).alias("null_action_rows"),

@@ -62,6 +62,7 @@ def ordered_scan(
     lag: Sequence[str] = (),
     max_before: Sequence[str] = (),
     sum_through: Sequence[str] = (),
+    split: bool | None = None,
 ) -> DataFrame:
     """Adds per-row results of a scan over each group in ascending order.
 
@@ -78,9 +79,14 @@ def ordered_scan(
       over all earlier rows of the group (NULL if none or all NULL).
     * ``<c>_sum_through`` for each ``c`` in ``sum_through``: sum of ``c``
       over the rows up to and including this one (NULL values skipped).
+
+    ``split`` chooses the plan; by default it is the outcome of
+    :func:`has_hot_group` on ``df`` with the session's group limit.
     """
     group, order = list(group), list(order)
-    if has_hot_group(df, group, max_group_rows(df)):
+    if split is None:
+        split = has_hot_group(df, group, max_group_rows(df))
+    if split:
         return _split_scan(df, group, order, lag, max_before, sum_through)
     return _window_scan(df, group, order, lag, max_before, sum_through)
 
