@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mise.operators import approx as ap
+from mise.operators import graph as gr
 from mise.operators import ingredients as ing
 from mise.operators import intervals as iv
 from mise.operators import recipes as rc
+from mise.operators import similarity as sim
 from mise.operators.report import kpi_report as _kpi_report
 from mise.sources.tables import read_actions, read_stop_words
 
@@ -185,6 +188,11 @@ SELECT count(*) AS total_rows,
 FROM recipe_actions
 """
 
+APPROX_HEAVY_INGREDIENTS_SQL = f"""
+SELECT ingredient, use_count AS approx_use_count FROM ({INGREDIENT_STATS_SQL}) s
+WHERE use_count >= 0.01 * (SELECT sum(use_count) FROM ({INGREDIENT_STATS_SQL}) t)
+"""
+
 RECIPE_LENGTH_HISTOGRAM_SQL = f"""
 SELECT CAST(floor(duration / 60000) AS BIGINT) AS bucket_minute, count(*) AS recipes
 FROM ({RECIPE_SPANS_SQL}) s WHERE duration >= 0 GROUP BY 1
@@ -418,3 +426,49 @@ def sample_whole_recipes(
 def kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline report as one row holding one JSON document."""
     return _kpi_report(read_actions(spark, tables_dir), read_stop_words(spark, tables_dir))
+
+
+def approx_distinct_recipes_per_ingredient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingredient statistics with distinct recipes estimated by HyperLogLog++."""
+    return ap.approx_distinct_recipes_per_ingredient(
+        read_actions(spark, tables_dir), read_stop_words(spark, tables_dir)
+    )
+
+
+def approx_action_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile action length per verb."""
+    return ap.approx_action_length_quantiles(read_actions(spark, tables_dir))
+
+
+def approx_heavy_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingredients making up at least one percent of added uses."""
+    return ap.approx_heavy_ingredients(read_actions(spark, tables_dir), read_stop_words(spark, tables_dir))
+
+
+def approx_recipe_span_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated quartiles and 95th percentile of recipe spans."""
+    return ap.approx_recipe_span_percentiles(read_actions(spark, tables_dir))
+
+
+def recipe_length_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares fit of recipe span on rows and distinct ingredients."""
+    return ap.recipe_length_regression(read_actions(spark, tables_dir))
+
+
+def ingredient_communities(spark: SparkSession, tables_dir: str, min_recipes: int = 3) -> DataFrame:
+    """Connected communities of ingredients often added together."""
+    return gr.ingredient_communities(
+        read_actions(spark, tables_dir), read_stop_words(spark, tables_dir), min_recipes
+    )
+
+
+def ingredient_pagerank(spark: SparkSession, tables_dir: str, min_recipes: int = 2) -> DataFrame:
+    """Weighted PageRank of ingredients in the co-use graph."""
+    return gr.ingredient_pagerank(
+        read_actions(spark, tables_dir), read_stop_words(spark, tables_dir), min_recipes
+    )
+
+
+def approx_similar_recipe_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of recipes with highly similar ingredient sets, by banded MinHash."""
+    return sim.approx_similar_recipe_pairs(read_actions(spark, tables_dir))
