@@ -16,6 +16,7 @@ from mise.operators import approx as ap
 from mise.operators import graph as gr
 from mise.operators import ingredients as ing
 from mise.operators import intervals as iv
+from mise.operators import models as ml
 from mise.operators import recipes as rc
 from mise.operators import similarity as sim
 from mise.operators.report import kpi_report as _kpi_report
@@ -472,3 +473,23 @@ def ingredient_pagerank(spark: SparkSession, tables_dir: str, min_recipes: int =
 def approx_similar_recipe_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of recipes with highly similar ingredient sets, by banded MinHash."""
     return sim.approx_similar_recipe_pairs(read_actions(spark, tables_dir))
+
+
+def recipe_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of recipes with a similar mix of actions and ingredients."""
+    return ml.recipe_clusters(read_actions(spark, tables_dir))
+
+
+def next_action_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A next-action classifier's accuracy on training and held-out recipes."""
+    return ml.next_action_model(read_actions(spark, tables_dir))
+
+
+def ingredient_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned vector per ingredient from ingredient order in recipes."""
+    return ml.ingredient_embeddings(read_actions(spark, tables_dir))
+
+
+def ingredient_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five ingredients per recipe that it lacks and similar recipes use."""
+    return ml.ingredient_recommendations(read_actions(spark, tables_dir), read_stop_words(spark, tables_dir))
