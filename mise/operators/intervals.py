@@ -72,15 +72,29 @@ def with_previous(
     return ordered_scan(rows, group, ROW_ORDER, lag=lag, split=split)
 
 
-def overlap_flags(actions: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+def overlap_flags(
+    actions: DataFrame, within: tuple[str, ...] = (), count_repeats: bool = False
+) -> DataFrame:
     """Distinct rows with how many of their copies are overlap rows.
 
     The first copy overlaps when its start lies within the previous row's
     closed interval. Every later copy overlaps the copy just before it exactly
     when its own start is not after its end. ``within`` names extra columns
     that separate videos, such as the file the rows came from.
+
+    With ``count_repeats``, ``repeat_rows`` counts the entry's rows that
+    exactly repeat an earlier row: exact repeats are neighbours in the scan
+    order, so a row repeats when it equals its predecessor in every column.
     """
-    scanned = with_previous(actions, (START_TIME, END_TIME), within)
+    lag = ROW_ORDER if count_repeats else (START_TIME, END_TIME)
+    scanned = with_previous(actions, lag, within)
+    if count_repeats:
+        same = F.col("has_prev")
+        for c in ROW_ORDER:
+            same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+        scanned = scanned.withColumn(
+            "repeat_rows", F.col("copies") - 1 + F.when(same, 1).otherwise(0)
+        )
     first = F.coalesce(
         F.col("has_prev") & _start().between(F.col("prev_start_time"), F.col("prev_end_time")),
         F.lit(False),
@@ -222,10 +236,20 @@ def _distinct_intervals(actions: DataFrame) -> DataFrame:
     )
 
 
-def _swept(actions: DataFrame) -> DataFrame:
+def _valid_split(actions: DataFrame) -> bool:
+    """Whether some video has too many valid rows for one window partition.
+
+    Checked on the raw rows (a cheap count over the video id column), so the
+    aggregations that follow are not computed twice.
+    """
+    return has_hot_group(valid_intervals(actions), [VIDEO_ID], max_group_rows(actions))
+
+
+def _swept(actions: DataFrame, split: bool) -> DataFrame:
     """Distinct valid intervals with the greatest end of all earlier ones."""
     return ordered_scan(
-        _distinct_intervals(actions), [VIDEO_ID], (START_TIME, END_TIME), max_before=(END_TIME,)
+        _distinct_intervals(actions), [VIDEO_ID], (START_TIME, END_TIME),
+        max_before=(END_TIME,), split=split,
     )
 
 
@@ -238,7 +262,7 @@ def recipe_covered_time(actions: DataFrame) -> DataFrame:
     new_cover = F.greatest(
         F.lit(0), _end() - F.greatest(_start(), F.col(f"{END_TIME}_max_before"))
     )
-    per_video = _swept(actions).groupBy(VIDEO_ID).agg(
+    per_video = _swept(actions, _valid_split(actions)).groupBy(VIDEO_ID).agg(
         (F.max(END_TIME) - F.min(START_TIME)).alias("span"),
         F.sum(new_cover).alias("covered_time"),
     )
@@ -253,8 +277,9 @@ def recipe_breaks(actions: DataFrame) -> DataFrame:
     from 1 in time order.
     """
     covered_until = F.col(f"{END_TIME}_max_before")
+    split = _valid_split(actions)
     breaks = (
-        _swept(actions)
+        _swept(actions, split)
         .where(_start() > covered_until)
         .select(
             VIDEO_ID,
@@ -263,7 +288,9 @@ def recipe_breaks(actions: DataFrame) -> DataFrame:
             F.lit(1).alias("one"),
         )
     )
-    numbered = ordered_scan(breaks, [VIDEO_ID], ("break_start",), sum_through=("one",))
+    numbered = ordered_scan(
+        breaks, [VIDEO_ID], ("break_start",), sum_through=("one",), split=split
+    )
     return numbered.select(
         VIDEO_ID,
         F.col("one_sum_through").cast("int").alias("break_no"),
@@ -297,7 +324,9 @@ def recipe_peak_concurrency(actions: DataFrame) -> DataFrame:
     events = _time_events(actions, 0, 1).withColumn(
         "delta", F.when(F.col("kind") == 0, F.col("n")).otherwise(-F.col("n"))
     )
-    swept = ordered_scan(events, [VIDEO_ID], ("t", "kind"), sum_through=("delta",))
+    swept = ordered_scan(
+        events, [VIDEO_ID], ("t", "kind"), sum_through=("delta",), split=_valid_split(actions)
+    )
     at_starts = swept.where(F.col("kind") == 0).select(
         VIDEO_ID, "t", F.col("delta_sum_through").alias("running")
     )
@@ -318,7 +347,9 @@ def overlap_pair_counts(actions: DataFrame) -> DataFrame:
     events = _time_events(actions, 0, 1).withColumn(
         "ends", F.when(F.col("kind") == 1, F.col("n")).otherwise(F.lit(0))
     )
-    swept = ordered_scan(events, [VIDEO_ID], ("t", "kind"), sum_through=("ends",))
+    swept = ordered_scan(
+        events, [VIDEO_ID], ("t", "kind"), sum_through=("ends",), split=_valid_split(actions)
+    )
     starts = swept.where(F.col("kind") == 0)
     per_video = starts.groupBy(VIDEO_ID).agg(
         F.sum("n").alias("rows"),
@@ -340,12 +371,14 @@ def recipe_segments(actions: DataFrame, pause: int = 30000) -> DataFrame:
     """
     covered_until = F.col(f"{END_TIME}_max_before")
     opens = F.when(~F.col("has_prev") | (_start() - covered_until > pause), 1).otherwise(0)
-    flagged = _swept(actions).withColumn("opens", opens)
+    split = _valid_split(actions)
+    flagged = _swept(actions, split).withColumn("opens", opens)
     numbered = ordered_scan(
         flagged.drop("has_prev", f"{END_TIME}_max_before"),
         [VIDEO_ID],
         (START_TIME, END_TIME),
         sum_through=("opens",),
+        split=split,
     )
     return numbered.groupBy(
         VIDEO_ID, F.col("opens_sum_through").cast("int").alias("segment_no")

@@ -65,11 +65,11 @@ def action_transitions(actions: DataFrame) -> DataFrame:
 def action_log_quality_summary(actions: DataFrame) -> DataFrame:
     """One row counting the kinds of dirt in the action log.
 
-    The overlap flags are added to the rows, everything is counted per video
-    (distinct rows included) and the videos are summed into the single row.
-    Empty input gives zeros.
+    The overlap and repeat flags are added to the rows in one ordered scan,
+    everything is counted per video and the videos are summed into the single
+    row. Empty input gives zeros.
     """
-    flags = overlap_flags(actions)
+    flags = overlap_flags(actions, count_repeats=True)
     copies = F.col("copies")
 
     def rows_where(cond):
@@ -77,8 +77,7 @@ def action_log_quality_summary(actions: DataFrame) -> DataFrame:
 
     per_video = flags.groupBy(VIDEO_ID).agg(
         F.sum(copies).alias("rows"),
-        # A struct is never NULL, so rows with NULL fields are counted too.
-        F.count_distinct(F.struct(START_TIME, END_TIME, ACTION, INGREDIENT)).alias("distinct_rows"),
+        F.sum("repeat_rows").alias("repeat_rows"),
         rows_where(F.col(START_TIME).isNull()).alias("null_start_rows"),
         rows_where(F.col(END_TIME).isNull()).alias("null_end_rows"),
         rows_where(F.col(ACTION).isNull()).alias("null_action_rows"),
@@ -102,7 +101,7 @@ def action_log_quality_summary(actions: DataFrame) -> DataFrame:
         total("null_ingredient_rows").alias("null_ingredient_rows"),
         total("reversed_rows").alias("reversed_rows"),
         total("negative_start_rows").alias("negative_start_rows"),
-        (total("rows") - total("distinct_rows")).alias("repeated_rows"),
+        total("repeat_rows").alias("repeated_rows"),
         F.count(F.when(named & (F.col("rows") == 1), F.lit(1))).alias("single_row_videos"),
         total("overlap_rows").alias("overlap_rows"),
     )
