@@ -1,4 +1,4 @@
-"""Comparison helpers for tests: DuckDB reference SQL and row multisets."""
+"""Comparison helpers for tests: DuckDB equivalent SQL and row multisets."""
 
 from __future__ import annotations
 

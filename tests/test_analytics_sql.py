@@ -1,4 +1,4 @@
-"""Every analytics query agrees with its reference SQL, run on DuckDB.
+"""Every analytics query agrees with its equivalent SQL, run on DuckDB.
 
 Both the regular tables and the odd copy (NULLs, repeats, repeated keys) are
 checked. Ranked results are also compared in order.
@@ -49,7 +49,7 @@ RANKED = {a.longest_by_span, a.longest_by_active_time, a.most_used_ingredients,
 @pytest.mark.parametrize("split", [False, True], ids=["window", "split"])
 @pytest.mark.parametrize("which", ["small", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, small_dir, odd_dir, which, split, query, sql):
+def test_matches_equivalent_sql(spark, small_dir, odd_dir, which, split, query, sql):
     tables_dir = small_dir if which == "small" else odd_dir
     # A low group limit forces the range-split plan for every video.
     spark.conf.set(MAX_GROUP_ROWS_CONF, "50" if split else str(DEFAULT_MAX_GROUP_ROWS))

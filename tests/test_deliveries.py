@@ -34,7 +34,7 @@ def parsed(tables):
 @pytest.mark.parametrize("query,sql", [(d.late_files, d.LATE_FILES_SQL),
                                        (d.redelivered_files, d.REDELIVERED_FILES_SQL)],
                          ids=["late_files", "redelivered_files"])
-def test_matches_reference_sql(spark, tables, query, sql):
+def test_matches_equivalent_sql(spark, tables, query, sql):
     assert_same_rows(spark_rows(query(spark, tables)), sql_rows(duck(tables), sql))
 
 
