@@ -196,12 +196,13 @@ def dropped_late_files(spark: SparkSession, out_dir: str, landed: DataFrame) ->
 
 def overlap_alerts(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-    files_per_batch: int | None = 1, trigger: dict | None = None,
+    files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """As each file lands, counts its rows that overlap their predecessor in the file.
+    """As files land, counts each file's rows that overlap their predecessor in the file.
 
-    Files are compared on their own: videos are seen only within a file. A
-    warning is logged for every file with overlaps.
+    Files are compared on their own: videos are seen only within a file, so a
+    micro-batch may hold any number of files. A warning is logged for every
+    file with overlaps.
     """
     def alert(batch: DataFrame, batch_id: int) -> None:
         counts = file_overlap_counts(batch.select("file_name"), file_lines(batch))
@@ -233,7 +234,8 @@ def kpi_report_stream(
 
     Each batch's rows are kept in their own folder (replaced if replayed),
     then the report is recomputed over all rows kept so far and written over
-    the previous one.
+    the previous one. Every refresh reads the whole kept table, so on a busy
+    feed raise ``files_per_batch`` to refresh once per group of files.
     """
     def refresh(batch: DataFrame, batch_id: int) -> None:
         write_batch(parse_action_lines(file_lines(batch)).select(*ACTION_COLUMNS), rows_dir, batch_id)
