@@ -127,9 +127,21 @@ def normal_form_text(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFKC", text).split()).casefold()
 
 
-@F.pandas_udf(T.StringType())
-def _normal_form(texts: pd.Series) -> pd.Series:
-    return texts.map(normal_form_text)
+def _normal_form_udf():
+    """The normaliser as a pandas UDF, built here so it ships to workers by value.
+
+    Only the standard library and pandas are needed on the workers, not this
+    package.
+    """
+    def normal_forms(texts: pd.Series) -> pd.Series:
+        def one(text):
+            if text is None:
+                return None
+            return " ".join(unicodedata.normalize("NFKC", text).split()).casefold()
+
+        return texts.map(one)
+
+    return F.pandas_udf(normal_forms, T.StringType())
 
 
 def ingredient_spelling_variants(actions: DataFrame) -> DataFrame:
@@ -142,7 +154,7 @@ def ingredient_spelling_variants(actions: DataFrame) -> DataFrame:
     texts = actions.where(F.col(INGREDIENT).isNotNull()).groupBy(INGREDIENT).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    normal = texts.withColumn("normal_form", _normal_form(F.col(INGREDIENT)))
+    normal = texts.withColumn("normal_form", _normal_form_udf()(F.col(INGREDIENT)))
     return (
         normal.groupBy("normal_form")
         .agg(
