@@ -107,12 +107,14 @@ def overlap_rows(flags: DataFrame) -> Column:
     return F.col("first_overlaps").cast("bigint") + F.col("repeat_overlaps")
 
 
-def overlapping_actions(actions: DataFrame) -> DataFrame:
+def overlapping_actions(actions: DataFrame, ordered: bool = False) -> DataFrame:
     """Rows whose start lies within the interval of the row just before them.
 
     Touching and identical intervals count; a row is compared with its direct
     predecessor only. One output row per overlap row, repeats included, with
     the predecessor's times as ``prev_start_time`` and ``prev_end_time``.
+    With ``ordered`` the listing is sorted by video, start and end (a global
+    sort, for reading the listing; counts never need it).
     """
     flags = overlap_flags(actions)
     previous = _times(F.col("prev_start_time"), F.col("prev_end_time"))
@@ -121,11 +123,12 @@ def overlapping_actions(actions: DataFrame) -> DataFrame:
         F.array_repeat(previous, F.col("first_overlaps").cast("int")),
         F.array_repeat(own, F.col("repeat_overlaps").cast("int")),
     )
-    return flags.select(*ACTION_COLUMNS, F.explode(emitted).alias("prev")).select(
+    listing = flags.select(*ACTION_COLUMNS, F.explode(emitted).alias("prev")).select(
         *ACTION_COLUMNS,
         F.col("prev.s").alias("prev_start_time"),
         F.col("prev.e").alias("prev_end_time"),
     )
+    return listing.orderBy(VIDEO_ID, START_TIME, END_TIME) if ordered else listing
 
 
 def overlap_count(actions: DataFrame) -> DataFrame:

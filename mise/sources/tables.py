@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mise.schema import ACTION_COLUMNS
+from mise.schema import ACTION_COLUMNS, STOP_WORD_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,6 +30,11 @@ def read_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stop_words").select("ingredient")
 
 
+def read_stop_list_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A stop list kept as a headerless CSV file: its first field is the word."""
+    return spark.read.schema(STOP_WORD_SCHEMA).option("header", "false").csv(path)
+
+
 def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw export lines with their source file and line number."""
     return read_table(spark, tables_dir, "csv_lines").select("file_name", "line_no", "line")

@@ -155,3 +155,23 @@ def test_report_job_replaces_the_file(spark):
 def test_search_job_without_terms_prints_nothing(spark, text, capsys):
     assert jobs.search_job(spark, "/nonexistent", text).count() == 0
     assert capsys.readouterr().out == ""
+
+
+def test_stop_list_from_csv(spark):
+    from mise.operators.ingredients import ingredient_stats
+    from mise.sources.tables import read_stop_list_csv
+    root = tempfile.mkdtemp(prefix="mise-stops-")
+    with open(root + "/stops.csv", "w", encoding="utf-8") as handle:
+        handle.write("cup\npinch,extra\n\nstuff\n")
+    stops = read_stop_list_csv(spark, root + "/stops.csv")
+    assert sorted(r.ingredient for r in stops.collect()) == ["cup", "pinch", "stuff"]
+    stats = ingredient_stats(spark.createDataFrame(REPORT_ROWS, ACTION_SCHEMA), stops)
+    assert "cup" not in {r.ingredient for r in stats.collect()}
+
+
+def test_ordered_overlap_listing(spark):
+    from mise.operators.intervals import overlapping_actions
+    rows = [("b", 0, 10, "add", None), ("b", 5, 15, "add", None), ("a", 0, 10, "add", None),
+            ("a", 0, 10, "add", None)]
+    listing = overlapping_actions(spark.createDataFrame(rows, ACTION_SCHEMA), ordered=True).collect()
+    assert [(r.video_id, r.start_time) for r in listing] == [("a", 0), ("b", 5)]
