@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from mise.operators.ranking import top_k, top_k_per_group
 from mise.schema import ACTION, ADD_VERB, INGREDIENT, START_TIME, VIDEO_ID
+from mise.sources.stash import stash
 
 
 def stop_list(stop_words: DataFrame) -> DataFrame:
@@ -93,9 +94,12 @@ def ingredient_pair_counts(
 
     Co-occurrence is counted from each recipe's distinct ingredient set, so a
     pair costs one row per recipe that holds it; the pair counts are then
-    combined map-side before they shuffle.
+    combined map-side before they shuffle. A recipe with d ingredients yields
+    d(d-1)/2 pairs; adaptive execution splits a very large recipe's join
+    partition across tasks.
     """
-    sets = recipe_ingredient_sets(counted_rows(actions, stop_words))
+    # Both sides of the self-join read one written copy of the (recipe, ingredient) pairs.
+    sets = stash(recipe_ingredient_sets(counted_rows(actions, stop_words)), "recipe-ingredients")
     left = sets.select(VIDEO_ID, F.col(INGREDIENT).alias("ingredient_a"))
     right = sets.select(VIDEO_ID, F.col(INGREDIENT).alias("ingredient_b"))
     pairs = left.join(right, VIDEO_ID).where(F.col("ingredient_a") < F.col("ingredient_b"))
