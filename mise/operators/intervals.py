@@ -153,7 +153,8 @@ def recipe_spans(actions: DataFrame) -> DataFrame:
     ).withColumn("duration", F.col("max_end_time") - F.col("min_start_time"))
 
 
-def _longest(per_video: DataFrame, k: int) -> DataFrame:
+def longest_of(per_video: DataFrame, k: int) -> DataFrame:
+    """The ``k`` per-video rows with the greatest non-NULL ``duration``, ties by video id."""
     ranked = per_video.where(F.col("duration").isNotNull())
     order = [F.col("duration").desc(), F.col(VIDEO_ID).asc_nulls_first()]
     return top_k(ranked, order, k)
@@ -161,7 +162,7 @@ def _longest(per_video: DataFrame, k: int) -> DataFrame:
 
 def longest_by_span(actions: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` recipes with the greatest span, longest first."""
-    return _longest(recipe_spans(actions), k)
+    return longest_of(recipe_spans(actions), k)
 
 
 def _gap_parts(actions: DataFrame) -> DataFrame:
@@ -221,7 +222,7 @@ def recipe_active_times(actions: DataFrame) -> DataFrame:
 
 def longest_by_active_time(actions: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` recipes with the greatest active time; one-row videos never rank."""
-    return _longest(recipe_active_times(actions), k)
+    return longest_of(recipe_active_times(actions), k)
 
 
 def valid_intervals(actions: DataFrame) -> DataFrame:
