@@ -201,17 +201,20 @@ def overlap_alerts(
     """As files land, counts each file's rows that overlap their predecessor in the file.
 
     Files are compared on their own: videos are seen only within a file, so a
-    micro-batch may hold any number of files. A warning is logged for every
-    file with overlaps.
+    micro-batch may hold any number of files. Per-file counts go to
+    ``out_dir``; one warning per batch says how many files have overlaps.
     """
     def alert(batch: DataFrame, batch_id: int) -> None:
         counts = file_overlap_counts(batch.select("file_name"), file_lines(batch))
         write_batch(counts, out_dir, batch_id)
         written = spark.read.parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
-        # One row per file of this batch.
-        for row in written.where(F.col("overlap_count") > 0).collect():
-            log.warning("%s: %d of %d rows overlap the row before them",
-                        row["file_name"], row["overlap_count"], row["rows"])
+        # One summary row for the batch; the per-file counts are in the written table.
+        summary = written.where(F.col("overlap_count") > 0).agg(
+            F.count(F.lit(1)).alias("files"), F.sum("overlap_count").alias("rows")
+        ).first()
+        if summary["files"]:
+            log.warning("batch %d: %d files have %d rows overlapping the row before them (see %s)",
+                        batch_id, summary["files"], summary["rows"], out_dir)
 
     writer = landed_files(spark, landing_dir, files_per_batch).writeStream.foreachBatch(alert)
     return _start(writer, checkpoint, trigger)
