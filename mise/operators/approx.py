@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mise.operators.ingredients import counted_rows
 from mise.operators.intervals import recipe_spans
 from mise.schema import ACTION, END_TIME, INGREDIENT, START_TIME, VIDEO_ID
+from mise.sources.stash import stash
 
 # Relative standard deviation asked of HyperLogLog++ for recipe counts.
 DISTINCT_RSD = 0.01
@@ -47,13 +48,13 @@ def approx_heavy_ingredients(
     """Ingredients making up at least ``share`` of all counted uses.
 
     Uses are counted per ingredient in one pass, combined map-side, so memory
-    per task is bounded by the ingredients it sees; the total comes from the
-    same counts through a scalar subquery. The counts are exact, which is
-    within any allowed error.
+    per task is bounded by the ingredients it sees. The counts (one row per
+    ingredient) are written once, and the total comes from them through a
+    scalar subquery. The counts are exact, which is within any allowed error.
     """
-    uses = counted_rows(actions, stop_words).groupBy(INGREDIENT).agg(
+    uses = stash(counted_rows(actions, stop_words).groupBy(INGREDIENT).agg(
         F.count(F.lit(1)).alias("approx_use_count")
-    )
+    ), "ingredient-uses")
     total = uses.agg(F.sum("approx_use_count")).scalar()
     return uses.where(F.col("approx_use_count") >= F.lit(share) * total)
 
