@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators on the action log and its deliveries."""
