@@ -53,7 +53,10 @@ def test_matches_equivalent_sql(spark, small_dir, odd_dir, which, split, query,
     tables_dir = small_dir if which == "small" else odd_dir
     # A low group limit forces the range-split plan for every video.
     spark.conf.set(MAX_GROUP_ROWS_CONF, "50" if split else str(DEFAULT_MAX_GROUP_ROWS))
-    actual = spark_rows(query(spark, tables_dir))
+    try:
+        actual = spark_rows(query(spark, tables_dir))
+    finally:
+        spark.conf.set(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS))
     expected = sql_rows(duck(tables_dir), sql)
     assert_same_rows(actual, expected)
     if query in RANKED:
