@@ -175,3 +175,19 @@ def test_ordered_overlap_listing(spark):
             ("a", 0, 10, "add", None)]
     listing = overlapping_actions(spark.createDataFrame(rows, ACTION_SCHEMA), ordered=True).collect()
     assert [(r.video_id, r.start_time) for r in listing] == [("a", 0), ("b", 5)]
+
+
+def test_append_finishes_a_batch_the_ledger_promised(spark):
+    root = tempfile.mkdtemp(prefix="mise-append-ledger-")
+    table = root + "/actions"
+    spark.createDataFrame([("old", 0, 1, "add", "salt")], ACTION_SCHEMA).write.parquet(table)
+    files = {"a.csv": LINES_A}
+    lines = _lines_df(spark, files)
+    arrivals = _files_df(spark, {"a.csv": "2026-03-20 00:00:00"})
+    # A stop after the ledger entry was written but before any row of its batch.
+    spark.createDataFrame([("a.csv", 1, 7)], "file_name string, batch bigint, rows bigint").write.parquet(
+        table + "/" + jobs.LEDGER_DIR)
+    got = spark_rows(jobs.append_new_files(spark, lines, arrivals, table))
+    expected = [("old", 0, 1, "add", "salt")] + [r[2:] for r in spark_rows(parse_action_lines(lines))]
+    assert_same_rows(got, expected)
+    assert_same_rows(spark_rows(jobs.append_new_files(spark, lines, arrivals, table)), expected)
