@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mise.operators.graph import connected_components
 from mise.sources.stash import stash
 
 #: A word is a run of characters other than the six ASCII white-space characters.
@@ -15,6 +19,8 @@ from mise.sources.stash import stash
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Characters that prose seldom has and junk often does.
 SYMBOLS = b"#*$%&|<>"
+#: Bytes of text that a task splits into words at once, about.
+SLICE_BYTES = 4_000_000
 #: Words that a repeated passage has at least.
 REPEAT_WORDS = 8
 
@@ -49,6 +55,15 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch into runs of rows with about ``limit`` bytes of text each, so that a task's lists stay small."""
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    parts = np.cumsum(sizes) // limit
+    edges = np.flatnonzero(np.diff(parts, prepend=-1, append=parts[-1] + 1 if len(parts) else 0))
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        yield batch.slice(start, end - start)
+
+
 class WordIds(dict):
     """Numbers words in order of first sight; ``ids[word]`` never fails."""
 
@@ -98,3 +113,53 @@ def repeated_words(words: np.ndarray, width: int = REPEAT_WORDS) -> int:
     edges[starts] += 1
     edges[starts + width] -= 1
     return int(np.count_nonzero(np.cumsum(edges)))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Regroups sorted batches so that rows with equal ``keys`` stay together.
+
+    Each table holds the groups that end in one batch, so it is as large as a
+    batch and one group.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = [batch[key][len(batch) - 1] for key in keys]
+        same = np.ones(len(batch), bool)
+        for key, value in zip(keys, last):
+            same &= pc.equal(batch[key], value).to_numpy(zero_copy_only=False)
+        cut = int(len(batch) - np.argmin(same[::-1])) if not same.all() else 0
+        if held and (cut or [held[-1][key][len(held[-1]) - 1] for key in keys] != last):
+            held.append(batch.slice(0, cut))
+            yield pa.Table.from_batches(held)
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def component_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least vertex of each vertex's component, for ``n`` vertices and edges a-b."""
+    labels = np.arange(n)
+    while True:
+        low = np.minimum(labels[a], labels[b])
+        before = labels.copy()
+        np.minimum.at(labels, before[a], low)
+        np.minimum.at(labels, before[b], low)
+        labels = labels[labels]
+        if np.array_equal(labels, before):
+            return labels
+
+
+def components(vertices: DataFrame, edges: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Labels every vertex (v) with the least one of its component, from edges (src, dst) in one direction.
+
+    The columns ``keep`` of ``vertices`` stay.
+    """
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    found = connected_components(saved(both, "links")).withColumnRenamed("v", "linked")
+    return vertices.join(found, F.col("v") == F.col("linked"), "left").select(
+        "v", *keep, F.coalesce("label", "v").alias("component"))
