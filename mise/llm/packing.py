@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mise.llm.common import saved
+
 #: Permitted sequence lengths in tokens.
 CAPACITIES = (1024, 2048, 4096, 8192)
 #: Fixed work per sequence, in tokens' worth.
@@ -79,6 +81,7 @@ def pack_documents(
     (0 or NULL) take no place; repeated rows are packed one by one.
     """
     longest = max(capacities)
+    lengths = saved(lengths.select("doc_id", "n_tokens"), "lengths")
     # The number of documents alone fixes the groups, so that reruns agree.
     groups = max(1, -(-lengths.count() // GROUP_DOCUMENTS))
     id_type = lengths.schema["doc_id"].dataType.simpleString()
@@ -102,7 +105,7 @@ def pack_documents(
         })
 
     return (
-        lengths.where(F.col("n_tokens") > 0).select("doc_id", "n_tokens")
+        lengths.where(F.col("n_tokens") > 0)
         .groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("part"))
         .applyInPandas(pack, f"doc_id {id_type}, start long, n_tokens long, bin_id long, bin_offset long, bin_capacity long")
     )

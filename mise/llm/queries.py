@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mise.llm.common import documents
+from mise.llm.minhash import near_duplicates
 from mise.llm.mixing import mix_plan
+from mise.llm.packing import pack_documents
+from mise.llm.pages import extract_articles
+from mise.llm.passages import repeated_passages
 from mise.llm.quality import quality_verdicts
+from mise.llm.tokens import count_tokens, vocabulary
+from mise.llm.toxicity import toxicity_scores, train
+from mise.llm.vectors import similar_vectors
+
+#: The vocabulary that tokens are counted with, in the folder that TOKENIZER_DIR names.
+VOCABULARY = "piece_bpe_32k.model"
+#: From this score on, a text counts as toxic.
+TOXIC_FROM = 0.3
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,3 +32,43 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Junk counts of every document, and whether base rules and perplexity bands keep it."""
     return quality_verdicts(documents(spark, tables_dir))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = documents(spark, tables_dir)
+    model = train(docs, spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet"), ~held_out)
+    return toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Tokens of every document by the unigram vocabulary in ``vocabulary_file``."""
+    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return count_tokens(documents(spark, tables_dir), vocabulary(path))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Where every token of every document goes in training sequences of 1,024 to 8,192 tokens."""
+    return pack_documents(document_tokens(spark, tables_dir, vocabulary_file))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings grouped by links of a cosine of 0.95 or more."""
+    return similar_vectors(spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by links of a similarity of 85 % or more in runs of three words."""
+    return near_duplicates(documents(spark, tables_dir), width=3, percent=85)
+
+
+def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What earlier documents leave of every text when strings of 50 bytes may not repeat."""
+    return repeated_passages(documents(spark, tables_dir))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet"))
