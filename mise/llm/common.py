@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.operators.graph import connected_components
-from mise.sources.stash import stash
 
 #: A word is a run of characters other than the six ASCII white-space characters.
 #: ``bytes.split()`` finds exactly these words in UTF-8 text.
@@ -48,7 +48,9 @@ def saved(df: DataFrame, label: str) -> DataFrame:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="mise-llm-"))
-    return stash(df, label)
+    path = f"{context.getCheckpointDir().rstrip('/')}/llm/{label}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,15 +89,15 @@ def mixed_bits(values: np.ndarray) -> np.ndarray:
     return z
 
 
-def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``width`` consecutive values."""
-    n = len(values) - width + 1
+def window_hashes(values: np.ndarray, width: int, apart: int = 1) -> np.ndarray:
+    """A 64-bit hash of every run of ``width`` values that lie ``apart`` places from each other."""
+    n = len(values) - (width - 1) * apart
     if n <= 0:
         return np.empty(0, np.uint64)
     total = np.zeros(n, np.uint64)
     for k in range(width):
         total *= np.uint64(0x100000001B3D4E5)
-        total += values[k : k + n]
+        total += values[k * apart : k * apart + n]
     return mixed_bits(total)
 
 

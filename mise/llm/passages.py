@@ -10,16 +10,18 @@ each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mise.llm.common import mixed_bits, saved, text_bytes, text_slices
+from mise.llm.common import saved, text_bytes, text_slices, window_hashes
 
-#: Bytes of a k-gram: a power of two below the length of a passage.
-GRAM = 32
+#: Bytes of a k-gram: a multiple of eight, well below the length of a passage. Longer ones are rarer
+#: by chance, shorter ones leave fewer runs.
+GRAM = 24
 #: String starts of one run at most; their verdicts are the bits of an integer.
 RUN = 48
 #: Distinct k-grams that one task sorts, about.
@@ -42,11 +44,12 @@ def gram_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     if len(text) < length:
         return none, none, np.empty(0, np.uint64)
     hashes, width = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1
-    while width < GRAM:
+    while width < 8:
         factor = np.uint64((0x9E3779B97F4A7C15 * width | 1) % 2**64)
         hashes, width = hashes[:-width] * factor + hashes[width:], 2 * width
         hashes ^= hashes >> np.uint64(29)
-    least = _least(mixed_bits(hashes), length - GRAM + 1)
+    hashes = window_hashes(hashes, GRAM // 8, apart=8)
+    least = _least(hashes, length - GRAM + 1)
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     sizes = np.diff(np.append(first, len(least)))
     pieces = -(-sizes // RUN)  # long runs come from periodic text
@@ -131,18 +134,37 @@ def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "doc": pa.array(docs[first].tolist(), kind), "grams": [grams[a:b].tobytes() for a, b in zip(first.tolist(), ends)]})
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [pa.compress(text.as_buffer(), codec="zstd", asbytes=True) for text in batch["text"]]
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch["doc_id"], "size": pa.compute.binary_length(batch["text"]), "packed": pa.array(packed, pa.binary())})
+
+
+def _texts(rows: pa.RecordBatch) -> Iterator[bytes]:
+    """The texts of rows from :func:`_compressed`."""
+    for size, packed in zip(rows["size"].to_pylist(), rows["packed"]):
+        yield pa.decompress(packed.as_buffer(), size, codec="zstd", asbytes=True)
+
+
 def _candidate_runs(length: int):
+    """The runs of each text whose k-gram is shared; equal runs of one slice carry their string once."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch, "text"):
-                for doc_id, text, shared in zip(rows["doc_id"], rows["text"].to_pylist(), rows["shared"].to_pylist()):
+            for rows in text_slices(batch.take(pa.compute.sort_indices(batch["doc_id"])), "packed"):
+                carried: set[bytes] = set()
+                for doc_id, text, shared in zip(rows["doc_id"], _texts(rows), rows["shared"].to_pylist()):
                     start, size, gram = gram_runs(text, length)
                     known = np.frombuffer(b"".join(shared), np.uint32)
                     found = np.flatnonzero(np.isin((gram >> np.uint64(32)).astype(np.uint32), known))
                     strings = [text[a : a + n + length - 1] for a, n in zip(start[found].tolist(), size[found].tolist())]
+                    keys = np.frombuffer(b"".join([blake2b(x, digest_size=16).digest() for x in strings]), np.int64).reshape(-1, 2)
+                    # Rows come in order of doc_id, so the first to carry a string is its first owner here.
+                    new = [None if x in carried else x for x in strings]
+                    carried.update(strings)
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": pa.array([doc_id.as_py()] * len(found), doc_id.type), "start": start[found],
-                        "gram": gram[found].view(np.int64), "string": pa.array(strings, pa.binary())})
+                        "a": keys[:, 0], "b": keys[:, 1], "gram": gram[found].view(np.int64), "string": pa.array(new, pa.binary())})
 
     return runs
 
@@ -207,6 +229,10 @@ def _sorted_strings(length: int):
         shard = rows["shard"].to_numpy()
         for k in np.unique(shard):
             part = rows.filter(pa.array(shard == k))
+            # Equal strings are sorted once, in the name of their first owner.
+            part = part.take(pa.compute.sort_indices(part, [("a", "ascending"), ("b", "ascending"), ("owner", "ascending")]))
+            a, b = part["a"].to_numpy(), part["b"].to_numpy()
+            part = part.filter(pa.array(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])))
             firsts = first_owners(part["string"].to_pylist(), part["owner"].to_numpy(), length)
             # Per string and owner, the starts that this owner has first, as bits.
             sizes = np.fromiter(map(len, firsts), np.int64, len(firsts))
@@ -225,13 +251,13 @@ def _sorted_strings(length: int):
 def _without_spans(length: int, whole_characters: bool):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch, "text"):
+            for rows in text_slices(batch, "packed"):
                 runs = rows["runs"].flatten()
                 start, mask = runs.field("start").to_numpy(), runs.field("mask").to_numpy()
                 ends = np.cumsum(rows["runs"].value_lengths().to_numpy())
                 kept, spans = [], []
-                for text, a, b in zip(rows["text"], np.append(0, ends[:-1]).tolist(), ends.tolist()):
-                    data = np.frombuffer(text.as_py(), np.uint8)
+                for text, a, b in zip(_texts(rows), np.append(0, ends[:-1]).tolist(), ends.tolist()):
+                    data = np.frombuffer(text, np.uint8)
                     run, bit = np.nonzero(mask[a:b, None] >> np.arange(RUN) & 1)
                     starts = start[a:b][run] + bit
                     edges = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + length, minlength=len(data) + 1)
@@ -269,20 +295,20 @@ def _shortened(docs: DataFrame, known: DataFrame, copies: DataFrame, length: int
         .repartition(shards, "shard").mapInArrow(_shared_grams, f"doc {id_type}, grams binary")
     )
     shared = saved(shared, "shared-grams").groupBy("doc").agg(F.collect_list("grams").alias("shared"))
+    # Texts are shuffled twice, so they travel compressed.
+    packed = texts.mapInArrow(_compressed, f"doc_id {id_type}, size int, packed binary")
     runs = saved(
-        texts.join(shared, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "shared")
-        .mapInArrow(_candidate_runs(length), f"doc_id {id_type}, start long, gram long, string binary")
-        .withColumn("a", F.xxhash64("string")).withColumn("b", F.xxhash64(F.lit(1), "string")), "candidate-runs")
-    # Equal runs are sorted once, in the name of the first document that has them.
-    strings = runs.groupBy("a", "b").agg(F.min("doc_id").alias("owner"), F.first("gram").alias("gram"), F.first("string").alias("string"))
+        packed.join(shared, F.col("doc_id") == F.col("doc")).select("doc_id", "size", "packed", "shared")
+        .mapInArrow(_candidate_runs(length), f"doc_id {id_type}, start long, a long, b long, gram long, string binary"), "candidate-runs")
     total = runs.agg(F.sum(F.octet_length("string"))).first()[0] or 0
     shards = max(1, -(-total // SHARD_BYTES))
     firsts = saved(
-        strings.withColumn("shard", F.pmod("gram", F.lit(shards))).repartition(shards, "shard")
-        .mapInArrow(_sorted_strings(length), f"a long, b long, first {id_type}, mask long"), "first-owners")
+        runs.where("string IS NOT NULL").select(
+            F.pmod("gram", F.lit(shards)).alias("shard"), "a", "b", F.col("doc_id").alias("owner"), "string")
+        .repartition(shards, "shard").mapInArrow(_sorted_strings(length), f"a long, b long, first {id_type}, mask long"), "first-owners")
     removed = runs.select("doc_id", "start", "a", "b").join(firsts, ["a", "b"]).where("first < doc_id").groupBy(
         F.col("doc_id").alias("d")).agg(F.collect_list(F.struct("start", "mask")).alias("runs"))
-    return texts.join(removed, F.col("doc_id") == F.col("d")).select("doc_id", "text", "runs").mapInArrow(
+    return packed.join(removed, F.col("doc_id") == F.col("d")).select("doc_id", "size", "packed", "runs").mapInArrow(
         _without_spans(length, whole_characters), f"doc {id_type}, kept binary, spans long")
 
 
