@@ -26,6 +26,8 @@ GRAM = 24
 RUN = 48
 #: Distinct k-grams that one task sorts, about.
 SHARD_GRAMS = 1_000_000
+#: Bytes of texts that are looked through together for shared k-grams, about.
+GROUP_BYTES = 8_000_000
 #: Bytes of run strings that one task sorts as a suffix array, about.
 SHARD_BYTES = 4_000_000
 
@@ -107,7 +109,7 @@ def _told(doc_ids: pa.Array, owner: np.ndarray, grams: np.ndarray, shards: int)
 
 
 def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, k-grams that other documents have too."""
+    """K-grams that several documents have, for each group (here called doc) with such a document."""
     shards: dict[int, list] = {}
     kind = None
     for batch in batches:
@@ -148,15 +150,16 @@ def _texts(rows: pa.RecordBatch) -> Iterator[bytes]:
 
 
 def _candidate_runs(length: int):
-    """The runs of each text whose k-gram is shared; equal runs of one slice carry their string once."""
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    """The runs of a group's texts whose k-gram is shared; equal runs of one slice carry their string once."""
+    def runs(texts: Iterator[pa.RecordBatch], shared: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.unique(np.frombuffer(b"".join([g for batch in shared for g in batch["grams"].to_pylist()]), np.uint32))
+        for batch in texts:
             for rows in text_slices(batch.take(pa.compute.sort_indices(batch["doc_id"])), "packed"):
                 carried: set[bytes] = set()
-                for doc_id, text, shared in zip(rows["doc_id"], _texts(rows), rows["shared"].to_pylist()):
+                for doc_id, text in zip(rows["doc_id"], _texts(rows)):
                     start, size, gram = gram_runs(text, length)
-                    known = np.frombuffer(b"".join(shared), np.uint32)
-                    found = np.flatnonzero(np.isin((gram >> np.uint64(32)).astype(np.uint32), known))
+                    short = (gram >> np.uint64(32)).astype(np.uint32)
+                    found = np.flatnonzero(np.searchsorted(known, short, "right") > np.searchsorted(known, short))
                     strings = [text[a : a + n + length - 1] for a, n in zip(start[found].tolist(), size[found].tolist())]
                     keys = np.frombuffer(b"".join([blake2b(x, digest_size=16).digest() for x in strings]), np.int64).reshape(-1, 2)
                     # Rows come in order of doc_id, so the first to carry a string is its first owner here.
@@ -166,7 +169,14 @@ def _candidate_runs(length: int):
                         "doc_id": pa.array([doc_id.as_py()] * len(found), doc_id.type), "start": start[found],
                         "a": keys[:, 0], "b": keys[:, 1], "gram": gram[found].view(np.int64), "string": pa.array(new, pa.binary())})
 
-    return runs
+    def group_runs(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        found = list(runs(texts.combine_chunks().to_batches(), shared.to_batches()))
+        return pa.Table.from_batches(found, None if found else _RUNS.insert(0, pa.field("doc_id", texts["doc_id"].type)))
+
+    return group_runs
+
+
+_RUNS = pa.schema([("start", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("gram", pa.int64()), ("string", pa.binary())])
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -289,17 +299,19 @@ def _shortened(docs: DataFrame, known: DataFrame, copies: DataFrame, length: int
     n_bytes = known.agg(F.sum("n_bytes")).first()[0] or 0
     # A window of w hashes has a new least one every (w + 1) / 2 places on average.
     shards = max(1, -(-n_bytes * 2 // (length - GRAM + 2) // SHARD_GRAMS))
+    # Answers go to groups of documents, since most documents have a k-gram in every shard.
+    groups = max(1, -(-n_bytes // GROUP_BYTES))
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group")
     shared = (
-        texts.mapInArrow(_gram_lists(length, shards),
-                         f"shard long, docs array<{id_type}>, owners binary, grams binary, shared boolean")
-        .repartition(shards, "shard").mapInArrow(_shared_grams, f"doc {id_type}, grams binary")
+        texts.select(group.alias("doc_id"), "text").mapInArrow(
+            _gram_lists(length, shards), "shard long, docs array<long>, owners binary, grams binary, shared boolean")
+        .repartition(shards, "shard").mapInArrow(_shared_grams, "doc long, grams binary")
     )
-    shared = saved(shared, "shared-grams").groupBy("doc").agg(F.collect_list("grams").alias("shared"))
     # Texts are shuffled twice, so they travel compressed.
     packed = texts.mapInArrow(_compressed, f"doc_id {id_type}, size int, packed binary")
     runs = saved(
-        packed.join(shared, F.col("doc_id") == F.col("doc")).select("doc_id", "size", "packed", "shared")
-        .mapInArrow(_candidate_runs(length), f"doc_id {id_type}, start long, a long, b long, gram long, string binary"), "candidate-runs")
+        packed.withColumn("group", group).groupBy("group").cogroup(saved(shared, "shared-grams").groupBy("doc")).applyInArrow(
+            _candidate_runs(length), f"doc_id {id_type}, start long, a long, b long, gram long, string binary"), "candidate-runs")
     total = runs.agg(F.sum(F.octet_length("string"))).first()[0] or 0
     shards = max(1, -(-total // SHARD_BYTES))
     firsts = saved(
