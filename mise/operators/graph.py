@@ -10,6 +10,8 @@ and a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def _directed(edges: DataFrame) -> DataFrame:
     return forward.unionByName(backward)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Labels every vertex with the least vertex of its connected component.
 
     Each round takes the least label among a vertex and its neighbours, then
@@ -40,7 +42,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         "v", F.least("v", "nearest").alias("label")
     )
     labels = stash(labels, "labels")
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels.withColumnRenamed("v", "src"), "src").select(
             F.col("dst").alias("v"), "label"
         )
@@ -53,9 +55,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             F.col("label") != F.col("old")
         )
         labels = jumped
-        if not changed.limit(1).count():
-            break
-    return labels
+        if changed.isEmpty():
+            return labels
 
 
 def ingredient_communities(actions: DataFrame, stop_words: DataFrame, min_recipes: int = 3) -> DataFrame:
@@ -69,14 +70,13 @@ def ingredient_communities(actions: DataFrame, stop_words: DataFrame, min_recipe
 
 
 def weighted_pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-    check_every: int = 5, max_rounds: int = 500,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, check_every: int = 5,
 ) -> DataFrame:
     """PageRank of an undirected weighted graph given as directed (src, dst, weight) pairs.
 
     score(v) = (1 - damping) / n + damping * sum over u of score(u) * w(u, v) / W(u),
-    iterated from the uniform vector until the largest relative change in a
-    round is below ``tolerance``. Every vertex has an edge, so no rank leaks.
+    iterated from the uniform vector until no score changes by more than
+    ``tolerance`` of itself in ``check_every`` rounds. Every vertex has an edge, so no rank leaks.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     moves = stash(edges.join(out_weight, "src").select(
@@ -88,17 +88,18 @@ def weighted_pagerank(
     if n == 0:
         return vertices.select("v", F.lit(None).cast("double").alias("score"))
     scores = vertices.select("v", F.lit(1.0 / n).alias("score"))
-    for round_no in range(1, max_rounds + 1):
+    checked = scores
+    for round_no in count(1):
         received = moves.join(scores.withColumnRenamed("v", "src"), "src").groupBy(
             F.col("dst").alias("v")
         ).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         updated = received.select("v", ((1 - damping) / n + damping * F.col("inflow")).alias("score"))
         if round_no % check_every == 0:
             updated = stash(updated, "scores")
-            change = updated.join(scores.withColumnRenamed("score", "old"), "v").agg(
+            change = updated.join(checked.withColumnRenamed("score", "old"), "v").agg(
                 F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))
             ).first()[0]
-            scores = updated
+            scores = checked = updated
             if change is not None and change < tolerance:
                 break
         else:

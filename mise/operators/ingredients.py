@@ -124,13 +124,6 @@ def top_recipes_per_ingredient(
     return ranked.select(INGREDIENT, "rank", VIDEO_ID, "uses")
 
 
-def normal_form_text(text: str | None) -> str | None:
-    """NFKC, surrounding white space dropped, inner runs made one space, case-folded."""
-    if text is None:
-        return None
-    return " ".join(unicodedata.normalize("NFKC", text).split()).casefold()
-
-
 def _normal_form_udf():
     """The normaliser as a pandas UDF, built here so it ships to workers by value.
 

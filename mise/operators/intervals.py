@@ -357,12 +357,13 @@ def overlap_pair_counts(actions: DataFrame) -> DataFrame:
     starts = swept.where(F.col("kind") == 0)
     per_video = starts.groupBy(VIDEO_ID).agg(
         F.sum("n").alias("rows"),
-        F.sum(F.col("n") * F.col("ends_sum_through")).alias("disjoint"),
+        F.sum(F.col("n").cast("decimal(19,0)") * F.col("ends_sum_through")).alias("disjoint"),
     )
     return per_video.select(
         VIDEO_ID,
         "rows",
-        F.expr("rows * (rows - 1) div 2") - F.col("disjoint"),
+        # The product passes a long's range before the number of pairs does.
+        F.expr("cast(rows as decimal(19,0)) * (rows - 1) div 2 - cast(disjoint as bigint)"),
     ).toDF(VIDEO_ID, "rows", "pairs")
 
 

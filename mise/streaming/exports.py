@@ -49,7 +49,9 @@ def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int | N
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     root = re.escape(landing_dir.rstrip("/"))
-    name = F.regexp_extract(F.col("_metadata.file_path"), f"{root}/(.*)$", 1)
+    # Spark gives the path percent-encoded, and a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(path, f"{root}/(.*)$", 1)
     return reader.load(landing_dir).select(name.alias("file_name"), F.col("value").alias("text"))
 
 
@@ -157,7 +159,9 @@ def export_hour_counts(
 
     A file's event time is its ``exported_at`` from the delivery log. The
     watermark trails the greatest export time seen in earlier batches by
-    ``watermark``; files older than it are dropped by the aggregation. Each
+    ``watermark``; files older than it are dropped by the aggregation, which
+    therefore groups by export time itself: an hour would stay open until its
+    end. A file exactly at the watermark still counts. Each
     (hour, file) count is written per batch; :func:`hour_counts` folds them
     and :func:`dropped_late_files` names the files that never counted.
     """
@@ -166,12 +170,14 @@ def export_hour_counts(
     per_file = landed.select("file_name", non_empty.cast("bigint").alias("rows")).join(
         files.select("file_name", "exported_at"), "file_name"
     )
+    hour = F.floor(F.unix_timestamp("exported_at") / 3600)
     counts = (
-        per_file.withWatermark("exported_at", watermark)
-        .groupBy(F.window("exported_at", "1 hour").alias("w"), "file_name")
+        # Spark also drops what equals the watermark, hence the millisecond.
+        per_file.withWatermark("exported_at", f"{watermark} 1 millisecond")
+        .groupBy("exported_at", "file_name")
         .agg(F.sum("rows").alias("rows"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "file_name", "rows")
+        .select(F.timestamp_seconds(hour * 3600).alias("window_start"),
+                F.timestamp_seconds((hour + 1) * 3600).alias("window_end"), "file_name", "rows")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: write_batch(df, out_dir, batch_id)

@@ -65,3 +65,24 @@ def test_recommendations_suggest_the_missing_family_item(spark):
     assert all(not (set(r.values()) & owned[v]) for v, r in per_video.items())
     hits = sum(missing[v] in r.values() for v, r in per_video.items())
     assert hits >= 0.9 * len(missing)
+
+
+def test_repeated_rows_give_one_example_each(spark):
+    # Made up: one row three times and another after it, so three rows have a predecessor.
+    rows = [("v", 0, 5, "add", "salt")] * 3 + [("v", 9, 10, "stir", None)]
+    assert models.next_action_examples(spark.createDataFrame(rows, ACTION_SCHEMA)).count() == 3
+    spark.conf.set("mise.scan.maxGroupRows", "1")
+    try:
+        assert models.next_action_examples(spark.createDataFrame(rows, ACTION_SCHEMA)).count() == 3
+    finally:
+        spark.conf.unset("mise.scan.maxGroupRows")
+
+
+def test_related_ingredients_lie_closer(spark):
+    rows, _ = _families(per_family=60)
+    vectors = {r.ingredient: np.array(r.vector) for r in models.ingredient_embeddings(
+        spark.createDataFrame(rows, ACTION_SCHEMA)).collect()}
+    unit = {k: v / np.linalg.norm(v) for k, v in vectors.items()}
+    near = [unit[a] @ unit[b] for a in unit for b in unit if a < b and a.split('-')[0] == b.split('-')[0]]
+    far = [unit[a] @ unit[b] for a in unit for b in unit if a < b and a.split('-')[0] != b.split('-')[0]]
+    assert np.mean(near) > np.mean(far) + 0.1
