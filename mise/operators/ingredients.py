@@ -21,6 +21,9 @@ from mise.operators.ranking import top_k, top_k_per_group
 from mise.schema import ACTION, ADD_VERB, INGREDIENT, START_TIME, VIDEO_ID
 from mise.sources.stash import stash
 
+#: Ingredients of one recipe that one task pairs with the rest of the recipe, about.
+PAIR_SLICE = 200
+
 
 def stop_list(stop_words: DataFrame) -> DataFrame:
     """The distinct non-NULL stop words, matched exactly."""
@@ -94,22 +97,37 @@ def ingredient_pair_counts(
 
     Co-occurrence is counted from each recipe's distinct ingredient set, so a
     pair costs one row per recipe that holds it; the pair counts are then
-    combined map-side before they shuffle. A recipe with d ingredients yields
-    d(d-1)/2 pairs; adaptive execution splits a very large recipe's join
-    partition across tasks.
+    combined map-side before they shuffle.
     """
     # Both sides of the self-join read one written copy of the (recipe, ingredient) pairs.
     sets = stash(recipe_ingredient_sets(counted_rows(actions, stop_words)), "recipe-ingredients")
-    left = sets.select(VIDEO_ID, F.col(INGREDIENT).alias("ingredient_a"))
-    right = sets.select(VIDEO_ID, F.col(INGREDIENT).alias("ingredient_b"))
-    pairs = left.join(right, VIDEO_ID).where(F.col("ingredient_a") < F.col("ingredient_b"))
     return (
-        pairs.groupBy("ingredient_a", "ingredient_b")
+        recipe_ingredient_pairs(sets).groupBy("ingredient_a", "ingredient_b")
         .agg(F.count(F.lit(1)).alias("recipe_count"))
         .where(F.col("recipe_count") >= min_recipes)
     )
 
 
+def recipe_ingredient_pairs(sets: DataFrame, slice_size: int = PAIR_SLICE) -> DataFrame:
+    """Every pair of ingredients a < b of every recipe, from distinct (video, ingredient) rows.
+
+    A recipe with d ingredients has d(d-1)/2 pairs. Its first ingredients are
+    dealt to slices of about ``slice_size``, and each slice meets the whole
+    recipe, so the pairs of a very wide recipe are made in several tasks.
+    """
+    widths = sets.groupBy(VIDEO_ID).agg(F.ceil(F.count(F.lit(1)) / slice_size).alias("slices"))
+    sized = sets.join(widths, VIDEO_ID)
+    left = sized.select(
+        VIDEO_ID, F.pmod(F.xxhash64(INGREDIENT), "slices").alias("slice"), F.col(INGREDIENT).alias("ingredient_a")
+    )
+    right = sized.select(
+        VIDEO_ID,
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"),
+        F.col(INGREDIENT).alias("ingredient_b"),
+    )
+    return left.join(right, [VIDEO_ID, "slice"]).where(F.col("ingredient_a") < F.col("ingredient_b"))
+
+
 def top_recipes_per_ingredient(
     actions: DataFrame, stop_words: DataFrame, k: int = 3
 ) -> DataFrame:

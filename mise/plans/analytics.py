@@ -278,6 +278,11 @@ def overlapping_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iv.overlapping_actions(read_actions(spark, tables_dir))
 
 
+def sorted_overlap_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The overlapping action rows sorted by video, start and end, for reading."""
+    return iv.overlapping_actions(read_actions(spark, tables_dir), ordered=True)
+
+
 def overlap_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The import warning figure: how many rows overlap their predecessor."""
     return iv.overlap_count(read_actions(spark, tables_dir))

@@ -4,9 +4,8 @@ Two entry points type the same text the same way:
 
 * :func:`parse_action_lines` types lines that are already rows of a table
   (``file_name``, ``line_no``, ``line``), keeping their source.
-* :func:`read_export_csv` reads a folder of export files with the CSV source
-  and a fixed schema, so a short or malformed first line never decides the
-  column count.
+* :func:`read_export_csv` reads a folder of export files. The fields are
+  fixed, so a short or malformed first line never decides the column count.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.functions.parsing import export_fields, typed_action_columns
-from mise.schema import ACTION_COLUMNS, EXPORT_FIELDS_SCHEMA
 
 
 def parse_action_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
@@ -33,21 +31,11 @@ def parse_action_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     )
 
 
-def export_csv_reader(spark: SparkSession):
-    """A CSV reader configured for export files: five text fields, no header."""
-    return (
-        spark.read.schema(EXPORT_FIELDS_SCHEMA)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", "true")
-    )
-
-
-def type_export_fields(raw: DataFrame) -> DataFrame:
-    """Types the five text fields of an export read into the action columns."""
-    return raw.select(*typed_action_columns(F.struct(*[F.col(c) for c in raw.columns])))
-
-
 def read_export_csv(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Every non-blank line of every export file under ``export_dir``, typed."""
-    return type_export_fields(export_csv_reader(spark).csv(export_dir)).select(*ACTION_COLUMNS)
+    """Every non-empty line of every export file under ``export_dir``, typed.
+
+    Lines are read as text, since Spark's CSV source drops lines of spaces.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(export_dir)
+    fields = export_fields(F.col("value")).alias("f")
+    return lines.where(F.col("value") != "").select(fields).select(*typed_action_columns(F.col("f")))

@@ -2,7 +2,8 @@
 
 Export files land in a folder (sub-folders allowed). Each file is read whole
 (``wholetext``), once, when it appears, so its line numbers are known; a
-file's name is its path below the landing folder. Files are non-splittable
+file's name is its path below the landing folder, or the folder's value where
+it lies in a ``file_name=<name>`` folder. Files are non-splittable
 units here, as compressed CSV would be, so a file must fit in one task.
 
 Every query keeps its progress in a checkpoint folder and can be stopped and
@@ -22,7 +23,7 @@ from __future__ import annotations
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +40,11 @@ log = logging.getLogger(__name__)
 _DEFAULT_TRIGGER = {"availableNow": True}
 
 
+def _percent_decoded(text: Column) -> Column:
+    """A path without percent-encoding; a plus sign stands for itself there."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of landed export files: ``file_name`` and the file's whole ``text``."""
     reader = (
@@ -49,9 +55,10 @@ def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int | N
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     root = re.escape(landing_dir.rstrip("/"))
-    # Spark gives the path percent-encoded, and a plus sign stands for itself there.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    name = F.regexp_extract(path, f"{root}/(.*)$", 1)
+    path = _percent_decoded(F.col("_metadata.file_path"))
+    # Spark encodes special characters once more where it names a folder after a value.
+    folder = _percent_decoded(F.regexp_extract(path, "/file_name=([^/]*)/[^/]*$", 1))
+    name = F.when(folder != "", folder).otherwise(F.regexp_extract(path, f"{root}/(.*)$", 1))
     return reader.load(landing_dir).select(name.alias("file_name"), F.col("value").alias("text"))
 
 

@@ -145,9 +145,9 @@ def test_report_of_empty_log(spark):
 def test_report_job_replaces_the_file(spark):
     root = tempfile.mkdtemp(prefix="mise-report-")
     spark.createDataFrame(REPORT_ROWS, ACTION_SCHEMA).write.parquet(root + "/actions")
-    for _ in range(2):
-        written = jobs.write_kpi_report(spark, root + "/actions", _stops(spark), root + "/report")
-    assert written.count() == 1
+    for shared in (False, True):
+        written = jobs.write_kpi_report(spark, root + "/actions", _stops(spark), root + "/report", share_scan=shared)
+        assert written.count() == 1
     assert json.loads(written.first()["report"])["longestRecipeWithoutBreaks"]["videoID"] == "a"
 
 
@@ -191,3 +191,13 @@ def test_append_finishes_a_batch_the_ledger_promised(spark):
     expected = [("old", 0, 1, "add", "salt")] + [r[2:] for r in spark_rows(parse_action_lines(lines))]
     assert_same_rows(got, expected)
     assert_same_rows(spark_rows(jobs.append_new_files(spark, lines, arrivals, table)), expected)
+
+
+def test_import_keeps_lines_of_spaces(spark):
+    from mise.sources.export_files import read_export_csv
+    root = tempfile.mkdtemp(prefix="mise-spaces-")
+    lines = ["v1,0,1,add,salt", "   ", "", ' "v 2" ,1,2,add,x']
+    _write_files(root, {"a.csv": lines})
+    parsed = spark_rows(parse_action_lines(_lines_df(spark, {"a.csv": lines})))
+    assert len(parsed) == 3
+    assert_same_rows(spark_rows(read_export_csv(spark, root)), [r[2:] for r in parsed])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from mise.operators import models
+from mise.operators.ingredients import recipe_ingredient_pairs
 from mise.schema import ACTION_SCHEMA
 
 
@@ -86,3 +87,17 @@ def test_related_ingredients_lie_closer(spark):
     near = [unit[a] @ unit[b] for a in unit for b in unit if a < b and a.split('-')[0] == b.split('-')[0]]
     far = [unit[a] @ unit[b] for a in unit for b in unit if a < b and a.split('-')[0] != b.split('-')[0]]
     assert np.mean(near) > np.mean(far) + 0.1
+
+
+def test_numbers_are_distinct_integers(spark):
+    df = spark.range(3000).selectExpr("concat('v', id % 1000) AS video_id")
+    rows = models.numbered(df, "video_id", "n").collect()
+    assert len(rows) == 1000 == len({r.n for r in rows}) and min(r.n for r in rows) >= 0
+
+
+def test_pairs_of_a_wide_recipe_come_from_several_slices(spark):
+    sets = spark.range(60).selectExpr("'wide' AS video_id", "concat('i', 100 + id) AS ingredient").union(
+        spark.range(3).selectExpr("'small'", "concat('i', 100 + id)"))
+    pairs = recipe_ingredient_pairs(sets, slice_size=10)
+    assert pairs.where("video_id = 'wide'").select("slice").distinct().count() > 3
+    assert pairs.count() == pairs.distinct().count() == 60 * 59 // 2 + 3
