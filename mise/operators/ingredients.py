@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Sequence
+from functools import cache
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,13 +143,15 @@ def top_recipes_per_ingredient(
     return ranked.select(INGREDIENT, "rank", VIDEO_ID, "uses")
 
 
-def _normal_form_udf():
-    """The normaliser as a pandas UDF, built here so it ships to workers by value.
+def normal_form(text: Column) -> Column:
+    """A text in Unicode NFKC, case-folded, trimmed and with single spaces; NULL stays NULL.
 
-    Only the standard library and pandas are needed on the workers, not this
-    package.
+    The normaliser is a pandas UDF, built here so it ships to workers by
+    value: only the standard library and pandas are needed there, not this
+    package. Each distinct text of a batch is normalised once.
     """
     def normal_forms(texts: pd.Series) -> pd.Series:
+        @cache
         def one(text):
             if text is None:
                 return None
@@ -156,7 +159,7 @@ def _normal_form_udf():
 
         return texts.map(one)
 
-    return F.pandas_udf(normal_forms, T.StringType())
+    return F.pandas_udf(normal_forms, T.StringType())(text)
 
 
 def ingredient_spelling_variants(actions: DataFrame) -> DataFrame:
@@ -169,7 +172,7 @@ def ingredient_spelling_variants(actions: DataFrame) -> DataFrame:
     texts = actions.where(F.col(INGREDIENT).isNotNull()).groupBy(INGREDIENT).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    normal = texts.withColumn("normal_form", _normal_form_udf()(F.col(INGREDIENT)))
+    normal = texts.withColumn("normal_form", normal_form(F.col(INGREDIENT)))
     return (
         normal.groupBy("normal_form")
         .agg(

@@ -18,6 +18,7 @@ from mise.operators import ingredients as ing
 from mise.operators import intervals as iv
 from mise.operators import models as ml
 from mise.operators import recipes as rc
+from mise.operators import rules as ru
 from mise.operators import similarity as sim
 from mise.operators.report import kpi_report as _kpi_report
 from mise.sources.tables import read_actions, read_stop_words
@@ -498,3 +499,8 @@ def ingredient_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingredient_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five ingredients per recipe that it lacks and similar recipes use."""
     return ml.ingredient_recommendations(read_actions(spark, tables_dir), read_stop_words(spark, tables_dir))
+
+
+def ingredient_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ingredients tend to complete a set of others."""
+    return ru.ingredient_rules(read_actions(spark, tables_dir), read_stop_words(spark, tables_dir))

@@ -47,6 +47,16 @@ def read_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def read_all_exports(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The delivery log and the raw lines of first exports and re-exports together."""
+    files = read_table(spark, tables_dir, "reexport_files").select("file_name", "exported_at", "arrived_at")
+    lines = read_table(spark, tables_dir, "reexport_lines").select("file_name", "line_no", "line")
+    return (
+        read_export_files(spark, tables_dir).unionByName(files),
+        read_export_lines(spark, tables_dir).unionByName(lines),
+    )
+
+
 def read_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged ingredient searches as users typed them."""
     return read_table(spark, tables_dir, "search_requests").select(

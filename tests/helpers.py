@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("recipe_actions", "csv_lines", "csv_files", "stop_words", "search_requests", "events")
+TABLES = ("recipe_actions", "csv_lines", "csv_files", "reexport_lines", "reexport_files", "stop_words",
+          "search_requests", "events")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
