@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 
 from mise.llm.common import saved
 
+#: The head needs no end tag, so its elements are skipped one by one. A title ends at the next element at the latest.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|head)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)(?![\w:-]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?![\w:-])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(?P<closed>noscript|template|textarea|svg|iframe)(?![\w:-]).*?</(?P=closed)\s*>"
+    r"|<title(?![\w:-])[^<]*(?:<(?!/?(?:title|head|body|meta|link|script|style|div|p|h1|header|nav|main|article)\b)[^<]*)*(?:</title\s*>)?"
     r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<",
     re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none", re.I)
 
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul""".split())
 #: An element that starts ends an open one of these, unless one of the third group stands between.

@@ -187,6 +187,14 @@ def test_articles_are_extracted(spark):
     assert site_wrappers(table.withColumn("host", F.lit("h"))).count() == 1
 
 
+def test_left_out_end_tags_lose_no_text():
+    page = "<html><head><title>A <b> c</title><meta charset=utf-8>{}<body><p>One</p>{}<p>Two</p></body></html>"
+    for head in ("", "</head>", "<style>p{}</style>"):
+        for image in ("", '<svg class="i" />', "<svg/><svg><text>no</text></svg>", "<svg><path d=''>"):
+            assert article_text(page.format(head, image), set()) == "One\nTwo"
+    assert article_text("<head><title>T<body><p>One", set()) == "One"
+
+
 def test_pairs_of_features_are_learned():
     # Two features that matter only together: no weights per feature can tell these labels apart.
     x = np.random.default_rng(0).integers(0, 2, (800, 6)).astype(np.uint8)
