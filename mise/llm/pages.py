@@ -11,9 +11,11 @@ and not to the articles, whatever their elements are called.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -39,41 +41,75 @@ footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section s
 #: An element that starts ends an open one of these, unless one of the third group stands between.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table"}),
         "th": ({"td", "th"}, {"table"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"})}
-#: Elements that never hold an article's own text.
-OTHER_ELEMENTS = set("nav footer aside form button select dialog menu".split())
+#: Elements that never hold an article's own text. A form may, since some sites wrap the whole page in one.
+OTHER_ELEMENTS = set("nav footer aside button select dialog menu".split())
 #: Words in classes, ids and roles that name such parts of a page.
-OTHER_WORDS = set("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent
-cookie cookies disqus discussion footer form login menu modal nav navbar navigation newsletter notice notices pagination popup
-promo promotion related replies reply responses search share sharing sidebar signup skip social sponsor sponsored subscribe
-toolbar widget""".split())
+OTHER_WORDS = set("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs consent cookie cookies footer
+form login menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related search share
+sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that name readers' discussions, which may be longer than the article.
+TALK_WORDS = set("comment comments disqus discussion replies reply responses".split())
+#: A class with one of these says something about the page, as in has-sidebar or ad-free, and names no part of it.
+STATE_WORDS = set("has with without free open".split())
+#: How surely an element is another part of the page than the article.
+LIKELY, TALK, CERTAIN = 1, 2, 3
 #: A slot is template text if on average this many different pages have the same text there.
 TEMPLATE_PAGES = 10
 
 
-def _element(name: str, attributes: str) -> tuple[str, bool]:
-    """An element's name in slots, with its classes, and whether it holds other things than the article."""
-    found = [a or b or c for _, a, b, c in ATTRIBUTE.findall(attributes)]
-    words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(found)).lower()))
-    other = name in OTHER_ELEMENTS or bool(words & OTHER_WORDS) or bool(HIDDEN.search(attributes))
-    return ".".join([name, *sorted(words)]), other and name not in ("html", "body", "article", "main")
+class Block(NamedTuple):
+    """A block of text; ``around`` and ``within`` are the other parts of the page that hold it, as (number, kind).
+
+    ``around`` are those outside the outermost marked article, ``within`` those
+    inside it. A block in no marked article has only the former.
+    """
+
+    slot: str
+    text: str
+    unlinked: int  # characters outside links
+    article: bool
+    around: tuple[tuple[int, int], ...]
+    within: tuple[tuple[int, int], ...]
+
 
+def _words(text: str) -> set[str]:
+    return set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", text).lower()))
 
-def text_blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """The page's blocks of text in order: slot, text, whether it is no article text, whether an article holds it."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # name, slot, other, in an article
+
+def _element(name: str, attributes: str) -> tuple[str, int]:
+    """An element's name in slots, with its classes, and the kind of other part it is, or 0."""
+    found = [a or b or c for _, a, b, c in ATTRIBUTE.findall(attributes)]
+    label = ".".join([name, *sorted(_words(" ".join(found)))])
+    if name in ("html", "body", "article", "main"):
+        return label, 0
+    if name in OTHER_ELEMENTS or HIDDEN.search(attributes):
+        return label, CERTAIN
+    named = set().union(*(words for words in map(_words, " ".join(found).split()) if not words & STATE_WORDS))
+    return label, TALK if named & TALK_WORDS else LIKELY if name == "form" or named & OTHER_WORDS else 0
+
+
+def text_blocks(html: str) -> Iterator[Block]:
+    """The page's blocks of text in order."""
+    stack: list[tuple[str, str, bool, tuple, tuple]] = [("", "", False, (), ())]  # name, then as in Block
     parts: list[str] = []
+    unlinked = count = 0
 
-    def ended() -> Iterator[tuple[str, str, bool, bool]]:
+    def ended() -> Iterator[Block]:
+        nonlocal unlinked
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            yield stack[-1][1], text, stack[-1][2], stack[-1][3]
+            _, slot, article, around, within = stack[-1]
+            yield Block(slot, text, unlinked, article, around, within)
+        unlinked = 0
 
     for token in TOKEN.finditer(html):
         name = (token["name"] or "").lower()
         if not name:
             if token[0][0] != "<" or token[0] == "<":
                 parts.append(unescape(token[0]))
+                if not any(entry[0] == "a" for entry in stack):
+                    unlinked += len(parts[-1].strip())
             continue
         if name in BLOCKS:
             yield from ended()
@@ -96,17 +132,57 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
         if name in VOID:
             continue
         label, other = _element(name, token["attributes"])
-        _, slot, within, article = stack[-1]
+        _, slot, article, around, within = stack[-1]
         if name == "header" and not article:
-            other = True
+            other = CERTAIN
         if name not in BLOCKS and not other:
             label = ""  # inline markup makes no slot of its own
         elif name not in BLOCKS:
             yield from ended()
-        stack.append((name, f"{slot}/{label}" if label else slot, within or other, article or name in ("article", "main")))
+        if other:
+            count += 1
+            if article:
+                within += ((count, other),)
+            else:
+                around += ((count, other),)
+        stack.append((name, f"{slot}/{label}" if label else slot, article or name in ("article", "main"), around, within))
     yield from ended()
 
 
+def _own(blocks: list[Block], parts: Callable[[Block], tuple[tuple[int, int], ...]]) -> list[Block]:
+    """The blocks that lie in no other part of the page.
+
+    What holds most of the text outside links is no part but a frame around
+    the page, whatever its name. A discussion counts as one only if it holds all.
+    """
+    held: Counter[tuple[int, int]] = Counter()
+    total = 0
+    for block in blocks:
+        total += block.unlinked
+        for part in parts(block):
+            held[part] += block.unlinked
+    frames = {part for part, size in held.items()
+              if part[1] == LIKELY and 2 * size > total or part[1] == TALK and size == total > 0}
+    return [block for block in blocks if frames.issuperset(parts(block))]
+
+
+def own_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of the page's article.
+
+    Where a page marks articles, only text in them counts; elsewhere all text
+    that lies in no other part of the page. Marked articles inside other parts,
+    such as readers' comments, count only if none stands outside and if they
+    hold more than the page's text around them.
+    """
+    marked = [block for block in blocks if block.article]
+    least = min((len(block.around) for block in marked), default=0)
+    marked = _own([block for block in marked if len(block.around) == least], lambda block: block.within)
+    if marked and not least:
+        return marked
+    rest = _own([block for block in blocks if not block.article], lambda block: block.around)
+    return marked if sum(len(b.text) for b in marked) > sum(len(b.text) for b in rest) else rest
+
+
 def fold_repeats(stream: list[str], repeated: set[tuple[str, ...]]) -> list[str]:
     """Drops what follows an equal group of slots; ``repeated`` gathers such groups."""
     width = 1
@@ -164,9 +240,9 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             texts: dict[str, list[str]] = {}
             stream = []
-            for slot, text, _, _ in text_blocks(html.as_py() or ""):
-                texts.setdefault(slot, []).append(text)
-                stream.append(slot)
+            for block in text_blocks(html.as_py() or ""):
+                texts.setdefault(block.slot, []).append(block.text)
+                stream.append(block.slot)
             repeated: set[tuple[str, ...]] = set()
             rows.append({"host": host, "stream": fold_repeats(stream, repeated), "repeated": sorted(map(list, repeated)),
                          "texts": [{"slot": slot, "text": "\n".join(parts)} for slot, parts in texts.items()]})
@@ -213,14 +289,8 @@ def site_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def article_text(html: str, template_slots: set[str]) -> str:
-    """The article's blocks, one per line.
-
-    Where a page marks articles, only text in them counts; elsewhere all text
-    that lies in no other part of the page.
-    """
-    blocks = [(text, article) for slot, text, other, article in text_blocks(html) if not other and slot not in template_slots]
-    marked = any(article for _, article in blocks)
-    return "\n".join(text for text, article in blocks if article or not marked)
+    """The article's blocks, one per line."""
+    return "\n".join(block.text for block in own_blocks([b for b in text_blocks(html) if b.slot not in template_slots]))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

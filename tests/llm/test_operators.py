@@ -195,6 +195,22 @@ def test_left_out_end_tags_lose_no_text():
     assert article_text("<head><title>T<body><p>One", set()) == "One"
 
 
+FRAMES = ['<div class="site has-sidebar">{}</div>', '<div class="comments-open">{}</div>', '<div class="ad-free">{}</div>',
+          '<form id="aspnetForm" action="/">{}</form>', '<div class="widget"><div id="search-page">{}</div></div>', "{}"]
+
+
+@pytest.mark.parametrize("frame_", FRAMES)
+def test_frames_around_the_page_lose_no_text(frame_):
+    menu = f"<div class=menu>{'<a href=x>A long menu entry</a> ' * 20}</div>"
+    talk = f"<div class=comments><article><p>{'I agree. ' * 40}</p></article></div>"
+    for article in ("<article><h1>Big</h1><p>The text of it.</p></article>", "<h1>Big</h1><div><p>The text of it.</p></div>"):
+        for rest in ("", menu, "<div class=ad>buy</div>"):
+            page = f"<body><a href=#c>Skip</a>{frame_.format(rest + article)}<footer>f</footer></body>"
+            assert article_text(page, set()).removeprefix("Skip\n") == "Big\nThe text of it."
+    page = f"<body>{frame_.format('<article><p>The text of it.</p></article>' + talk)}</body>"
+    assert article_text(page, set()) == "The text of it."
+
+
 def test_pairs_of_features_are_learned():
     # Two features that matter only together: no weights per feature can tell these labels apart.
     x = np.random.default_rng(0).integers(0, 2, (800, 6)).astype(np.uint8)
