@@ -4,8 +4,8 @@ A page is read as a stream of text slots, each named by the elements around
 it. The streams of one host are aligned one after the other: what only some
 pages have becomes optional, what follows itself becomes a repeated group. The
 result, a regular expression without alternatives, is the host's wrapper.
-Slots whose text hardly changes between a host's pages belong to the template
-and not to the articles, whatever their elements are called.
+Outside marked articles, slots whose text hardly changes between a host's
+articles belong to the template, whatever their elements are called.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -240,17 +241,20 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             texts: dict[str, list[str]] = {}
             stream = []
-            for block in text_blocks(html.as_py() or ""):
+            blocks = list(text_blocks(html.as_py() or ""))
+            for block in blocks:
                 texts.setdefault(block.slot, []).append(block.text)
                 stream.append(block.slot)
             repeated: set[tuple[str, ...]] = set()
-            rows.append({"host": host, "stream": fold_repeats(stream, repeated), "repeated": sorted(map(list, repeated)),
-                         "texts": [{"slot": slot, "text": "\n".join(parts)} for slot, parts in texts.items()]})
+            own = "\n".join(block.text for block in own_blocks(blocks))
+            digest = blake2b(own.encode(errors="replace"), digest_size=8).digest()
+            rows.append({"host": host, "article": int.from_bytes(digest, "big", signed=True), "stream": fold_repeats(stream, repeated),
+                         "repeated": sorted(map(list, repeated)), "texts": [{"slot": slot, "text": "\n".join(parts)} for slot, parts in texts.items()]})
         yield pa.RecordBatch.from_pylist(rows, _STREAMS)
 
 
-_STREAMS = pa.schema([("host", pa.string()), ("stream", pa.list_(pa.string())), ("repeated", pa.list_(pa.list_(pa.string()))),
-                      ("texts", pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string())])))])
+_STREAMS = pa.schema([("host", pa.string()), ("article", pa.int64()), ("stream", pa.list_(pa.string())),
+                      ("repeated", pa.list_(pa.list_(pa.string()))), ("texts", pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string())])))])
 
 
 def site_wrappers(pages: DataFrame) -> DataFrame:
@@ -260,9 +264,10 @@ def site_wrappers(pages: DataFrame) -> DataFrame:
     before a host's alignment, so its task sees each page layout once.
     """
     seen = pages.select("host", "html").mapInArrow(
-        _streams, "host string, stream array<string>, repeated array<array<string>>, texts array<struct<slot: string, text: string>>")
+        _streams, "host string, article long, stream array<string>, repeated array<array<string>>, "
+                  "texts array<struct<slot: string, text: string>>")
     seen = saved(seen.select(
-        "host", "stream", "repeated", F.xxhash64("texts").alias("page"),
+        "host", "article", "stream", "repeated",
         F.transform("texts", lambda t: F.struct(t["slot"].alias("slot"), F.xxhash64(t["text"]).alias("text"))).alias("texts"),
     ), "page-streams")
 
@@ -275,9 +280,9 @@ def site_wrappers(pages: DataFrame) -> DataFrame:
 
     wrappers = seen.groupBy("host", "stream", "repeated").agg(F.count("*").alias("n")).groupBy("host").applyInPandas(
         infer, "host string, slots array<string>, wrapper string")
-    # Copies of a page show nothing about its template, so pages count once by content.
+    # Copies of an article show nothing about the template around them, whatever else differs, so articles count once.
     fixed = (
-        seen.select("host", "page", F.explode("texts").alias("t")).groupBy("host", "t.slot", "t.text", "page").count()
+        seen.select("host", "article", F.explode("texts").alias("t")).groupBy("host", "t.slot", "t.text", "article").count()
         .groupBy("host", "slot", "text").agg(F.count("*").alias("pages"))
         .groupBy("host", "slot").agg(F.sum("pages").alias("pages"), F.count("*").alias("texts"))
         .where(F.col("pages") >= TEMPLATE_PAGES * F.col("texts"))
@@ -289,8 +294,13 @@ def site_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def article_text(html: str, template_slots: set[str]) -> str:
-    """The article's blocks, one per line."""
-    return "\n".join(block.text for block in own_blocks([b for b in text_blocks(html) if b.slot not in template_slots]))
+    """The article's blocks, one per line.
+
+    Text in a marked article stays even where all pages of the host have it,
+    such as the same subheadings.
+    """
+    blocks = [block for block in text_blocks(html) if block.article or block.slot not in template_slots]
+    return "\n".join(block.text for block in own_blocks(blocks))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -187,6 +187,19 @@ def test_articles_are_extracted(spark):
     assert site_wrappers(table.withColumn("host", F.lit("h"))).count() == 1
 
 
+def test_text_that_repeats_in_articles_stays(spark):
+    recipe = "<article><h2>Ingredients</h2><p>Salt {0}</p><h2>Method</h2><p>Stir {0}</p></article>"
+    copied = "<div class=ad>Buy {0}</div>{1}<h1>One text</h1><p>At many addresses</p>{2}"
+    pages = [(i, f"https://a.example/{i}", recipe.format(i)) for i in range(24)]
+    for k, (start, end) in enumerate([("<article>", "</article>"), ("<div>", "</div>")]):
+        pages += [(100 * (k + 1) + i, f"https://{k}.example/{i}", copied.format(i, start, end)) for i in range(24)]
+    rows = extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(rows) == 72
+    for row in rows:
+        i = row.page_id
+        assert row.text == (f"Ingredients\nSalt {i}\nMethod\nStir {i}" if i < 100 else "One text\nAt many addresses")
+
+
 def test_left_out_end_tags_lose_no_text():
     page = "<html><head><title>A <b> c</title><meta charset=utf-8>{}<body><p>One</p>{}<p>Two</p></body></html>"
     for head in ("", "</head>", "<style>p{}</style>"):
