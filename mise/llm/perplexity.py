@@ -4,6 +4,12 @@ Text is scored word by word. A word is framed by a start and an end mark and
 cut into UTF-16 code units; four units fit one 64-bit integer, so an n-gram of
 up to four units is a number: its context is the number shifted right, its
 suffix the lower bits. Every language has counts of its own.
+
+The word before it changes a word's probability in two ways. Words are dealt to
+classes, and pairs of neighbouring classes are counted over all texts: that
+tells prose from the same words in another order. And a word is the likelier
+the more often it followed the same word earlier in its text: that makes
+repetition cheap, so that it falls below the usual perplexity.
 """
 
 from __future__ import annotations
@@ -26,12 +32,19 @@ START, END = "\x02", "\x03"
 #: N-grams share this many hash slots, which bounds the model that tasks hold to 2^24 pairs of
 #: 4 bytes each; n-grams that meet in a slot get the likelier one's probability.
 SLOT_BITS = 24
+#: Classes of words. Their pairs fill a table of 4 MiB for each language, however long the texts are.
+CLASSES = 1024
+#: The weight of what followed the word before earlier in the same text.
+RECALL = 0.1
 
 
-def is_plain(text: bytes, words: list[bytes]) -> bool:
+def plain_counts(n_words: int, n_symbols: int, n_repeated: int) -> bool:
     """Whether a text may teach the model: at most one symbol in ten words, and few repeated passages."""
-    symbols = len(text) - len(text.translate(None, SYMBOLS))
-    return 10 * symbols <= len(words) and 100 * repeated_words(WordIds().of(words)) <= 30 * len(words)
+    return 10 * n_symbols <= n_words and 100 * n_repeated <= 30 * n_words
+
+
+def is_plain(text: bytes, words: list[bytes]) -> bool:
+    return plain_counts(len(words), len(text) - len(text.translate(None, SYMBOLS)), repeated_words(WordIds().of(words)))
 
 
 def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -52,14 +65,32 @@ def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams[age > 0].astype(np.int64), sizes - 1
 
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_classes(words: list[bytes]) -> np.ndarray:
+    """Each word's class, by hash: a frequent word leads its class, and rare ones add little to it."""
+    return np.fromiter(map(crc32, words), np.int64, len(words)) % CLASSES
+
+
+def earlier(keys: np.ndarray) -> np.ndarray:
+    """How often each key occurs before its place."""
+    order = np.argsort(keys, kind="stable")
+    places = np.arange(len(keys))
+    first = np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)]
+    counts = np.empty(len(keys), np.int64)
+    counts[order] = places - np.maximum.accumulate(np.where(first, places, 0))
+    return counts
+
+
+def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         by_lang: dict[str | None, Counter] = {}
+        pairs: dict[str | None, list[np.ndarray]] = {}
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             text = text.as_py()
             words = text.split()
             if is_plain(text, words):
                 by_lang.setdefault(lang, Counter()).update(words)
+                classes = word_classes(words)
+                pairs.setdefault(lang, []).append(classes[:-1] * CLASSES + classes[1:])
         for lang, counts in by_lang.items():
             if counts:
                 grams, sizes = word_grams(list(counts))
@@ -67,7 +98,12 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 distinct, where = np.unique(grams, return_inverse=True)
                 totals = np.bincount(where, weights).astype(np.int64)
                 yield pa.RecordBatch.from_pydict(
-                    {"lang": pa.array([lang] * len(distinct), pa.string()), "gram": distinct, "n": totals})
+                    {"lang": pa.array([lang] * len(distinct), pa.string()), "of_words": pa.array(np.zeros(len(distinct), bool)),
+                     "gram": distinct, "n": totals})
+                distinct, totals = np.unique(np.concatenate(pairs[lang]), return_counts=True)
+                yield pa.RecordBatch.from_pydict(
+                    {"lang": pa.array([lang] * len(distinct), pa.string()), "of_words": pa.array(np.ones(len(distinct), bool)),
+                     "gram": distinct, "n": totals})
 
 
 def _units(gram: Column) -> Column:
@@ -79,7 +115,7 @@ def _discounted(grams: DataFrame) -> DataFrame:
     """Adds own (the discounted share of an n-gram in its context) and backoff (the context's freed share)."""
     seen = [F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]
     rates = grams.groupBy("lang").agg(*[s.cast("double").alias(f"n{k}") for k, s in enumerate(seen, 1)])
-    scale = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+    scale = F.coalesce(F.try_divide("n1", F.col("n1") + 2 * F.col("n2")), F.lit(0.0))
     rate = [
         # Without n-grams seen k times there is nothing to estimate a discount from.
         F.when((F.col(f"n{k}") > 0) & (F.col(f"n{k + 1}") > 0),
@@ -99,16 +135,20 @@ def _discounted(grams: DataFrame) -> DataFrame:
     )
 
 
-def kneser_ney(docs: DataFrame) -> DataFrame:
-    """Interpolated modified Kneser-Ney probabilities of every n-gram in ``docs`` (lang, gram, p).
+def text_counts(docs: DataFrame) -> DataFrame:
+    """How often plain texts have each n-gram of characters and, where of_words, each pair of word classes."""
+    return saved(docs.select("lang", text_bytes("text").alias("text")).mapInArrow(
+        _text_counts, "lang string, of_words boolean, gram long, n long"
+    ).groupBy("lang", "of_words", "gram").agg(F.sum("n").alias("n")), "text-counts")
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """Interpolated modified Kneser-Ney probabilities (lang, gram, p) of n-grams with counts (lang, gram, n).
 
     N-grams of full length, and those at the start of a word, count their
     occurrences; shorter ones count the different units seen before them.
     """
-    counts = docs.select("lang", text_bytes("text").alias("text")).mapInArrow(
-        _gram_counts, "lang string, gram long, n long"
-    ).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts = saved(counts.withColumn("units", _units(F.col("gram"))), "gram-counts")
+    counts = counts.withColumn("units", _units(F.col("gram")))
     # Distinct n-grams of characters are few beside the text, so each order is one small table.
     levels = {ORDER: counts.where(F.col("units") == ORDER).drop("units")}
     for order in range(ORDER - 1, 0, -1):
@@ -153,20 +193,64 @@ def _slotted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"slot": slots, "p": batch["p"]})
 
 
-class CharacterModel:
-    """Log probabilities of n-grams in arrays sorted by hash slot, for use inside tasks."""
+class TextModel:
+    """Log probabilities of n-grams in arrays sorted by hash slot, and counts of class pairs, for use inside tasks."""
 
-    def __init__(self, slots: np.ndarray, log_p: np.ndarray):
-        self.slots, self.log_p = slots, log_p
+    def __init__(self, slots: np.ndarray, log_p: np.ndarray, pairs: dict[str | None, np.ndarray]):
+        self.slots, self.log_p, self.pairs = slots, log_p, pairs
+        tables = {lang: table.reshape(CLASSES, CLASSES) for lang, table in pairs.items()}
+        self.before = {lang: table.sum(1, dtype=np.float64) for lang, table in tables.items()}
+        self.after = {lang: table.sum(0, dtype=np.float64) for lang, table in tables.items()}
 
     @classmethod
-    def train(cls, docs: DataFrame) -> CharacterModel:
-        """Fits the model to all of ``docs`` (lang, text). At most 2^24 slots reach the driver."""
-        table = kneser_ney(docs).mapInArrow(_slotted, "slot int, p double").groupBy("slot").agg(
-            F.log(F.max("p")).cast("float").alias("log_p")).toArrow()
+    def train(cls, docs: DataFrame) -> TextModel:
+        """Fits the model to all of ``docs`` (lang, text).
+
+        At most 2^24 slots, and 2^20 pairs of classes for each language, reach the driver.
+        """
+        counts = text_counts(docs)
+        table = kneser_ney(counts.where(~F.col("of_words")).drop("of_words")).mapInArrow(
+            _slotted, "slot int, p double").groupBy("slot").agg(F.log(F.max("p")).cast("float").alias("log_p")).toArrow()
         slots = table["slot"].to_numpy()
         order = np.argsort(slots)
-        return cls(slots[order], table["log_p"].to_numpy()[order])
+        pairs: dict[str | None, np.ndarray] = {}
+        of_words = counts.where("of_words").select("lang", F.col("gram").cast("int").alias("pair"), F.col("n").cast("float"))
+        for batch in of_words.groupBy("lang").agg(F.collect_list("pair").alias("pair"), F.collect_list("n").alias("n")).toArrow().to_batches():
+            for lang, pair, n in zip(batch["lang"].to_pylist(), batch["pair"], batch["n"]):
+                pairs[lang] = np.zeros(CLASSES * CLASSES, np.float32)
+                pairs[lang][pair.values.to_numpy()] = n.values.to_numpy()
+        return cls(slots[order], table["log_p"].to_numpy()[order], pairs)
+
+    def order_gains(self, lang: str | None, classes: np.ndarray, learned: bool) -> np.ndarray:
+        """By how many nats the class before makes each word but the first likelier.
+
+        What a text that the model ``learned`` from added to the counts is taken
+        off again, so that no text vouches for itself.
+        """
+        if lang not in self.pairs or len(classes) < 2:
+            return np.zeros(max(len(classes) - 1, 0))
+        first, second = classes[:-1], classes[1:]
+        pair = first * CLASSES + second
+        together, before, after = self.pairs[lang][pair].astype(np.float64), self.before[lang], self.after[lang]
+        if learned:
+            _, which, times = np.unique(pair, return_inverse=True, return_counts=True)
+            together -= times[which]
+            before = before - np.bincount(first, minlength=CLASSES)
+            after = after - np.bincount(second, minlength=CLASSES)
+        share = (after + 1) / (after.sum() + CLASSES)
+        # Before anything is counted, a class is as likely after one class as after any other.
+        return np.log((together / share[second] + CLASSES) / (before[first] + CLASSES))
+
+    def text_cost(self, lang: str | None, ids: np.ndarray, costs: np.ndarray, classes: np.ndarray, learned: bool) -> float:
+        """A text's negative log probability, from its words' numbers, costs by spelling, and classes."""
+        if len(ids) < 2:
+            return float(costs.sum())
+        by_order = self.order_gains(lang, classes, learned) - costs[1:]
+        followed = earlier((ids[:-1] << 32) + ids[1:])
+        again = np.flatnonzero(followed)
+        log_p = by_order + np.log(1 - RECALL)
+        log_p[again] = np.logaddexp(log_p[again], np.log(RECALL * followed[again] / earlier(ids[:-1])[again]))
+        return float(costs[0] - log_p.sum())
 
     def word_costs(self, lang: str | None, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each word's negative log probability and its number of scored units."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mise.llm.common import SYMBOLS, WordIds, repeated_words, saved, text_bytes
-from mise.llm.perplexity import CharacterModel
+from mise.llm.perplexity import TextModel, plain_counts, word_classes
 
 #: Distinct words that a task remembers; beyond that it starts anew.
 KNOWN_WORDS = 1_000_000
@@ -33,7 +33,7 @@ def text_measures(text: bytes, words: list[bytes], numbers: np.ndarray) -> tuple
     )
 
 
-def document_measures(docs: DataFrame, model: CharacterModel) -> DataFrame:
+def document_measures(docs: DataFrame, model: TextModel) -> DataFrame:
     """Per row: doc_id, lang, the ``MEASURES``, and the text's cost in nats over its scored units."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -49,11 +49,16 @@ def document_measures(docs: DataFrame, model: CharacterModel) -> DataFrame:
                 words = text.split()
                 numbers.append(known.setdefault(lang, WordIds()).of(words))
                 rows.append(text_measures(text, words, numbers[-1]))
-            costs = {lang: shared.value.word_costs(lang, list(ids)) for lang, ids in known.items()}
+            model = shared.value
+            costs = {lang: (*model.word_costs(lang, list(ids)), word_classes(list(ids))) for lang, ids in known.items()}
+            nats = [
+                model.text_cost(lang, ids, costs[lang][0][ids], costs[lang][2][ids], plain_counts(n_words, n_symbols, n_repeated))
+                for lang, ids, (n_words, _, n_symbols, _, n_repeated) in zip(langs, numbers, rows)
+            ]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "lang": batch["lang"],
                 **{name: pa.array(column, pa.int64()) for name, column in zip(MEASURES, zip(*rows))},
-                "nats": [float(costs[lang][0][ids].sum()) for lang, ids in zip(langs, numbers)],
+                "nats": nats,
                 "units": [int(costs[lang][1][ids].sum()) for lang, ids in zip(langs, numbers)],
             })
 
@@ -90,12 +95,12 @@ def quality_verdicts(
 
     A document fails the base rules with fewer than ``min_words`` words, or
     with more than ``max_repeated_percent`` of its words in repeated passages.
-    Of the others, those are kept whose character perplexity lies between
+    Of the others, those are kept whose perplexity per character lies between
     ``lower`` and ``upper`` times the median of their language. The model
     learns from all plain texts of ``docs``. NULL texts count as empty, NULL
     languages as one of their own; a language without plain texts has no bands.
     """
-    measures = saved(document_measures(docs, CharacterModel.train(docs)), "quality")
+    measures = saved(document_measures(docs, TextModel.train(docs)), "quality")
     bands = perplexity_bands(measures, lower, upper)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     cost = F.col("nats") / F.greatest("units", F.lit(1))

@@ -19,7 +19,8 @@ from mise.llm.minhash import near_duplicates
 from mise.llm.mixing import mix_documents, mix_plan
 from mise.llm.packing import pack_documents
 from mise.llm.pages import article_text, extract_articles, infer_wrapper, site_wrappers
-from mise.llm.quality import quality_verdicts
+from mise.llm.perplexity import TextModel
+from mise.llm.quality import document_measures, quality_verdicts
 from mise.llm.tokens import SPACE, UnigramCounter, count_tokens
 from mise.llm.toxicity import FactorizationMachine, toxicity_scores, train
 from mise.llm.vectors import similar_vectors
@@ -265,3 +266,26 @@ def test_quality_rules(spark):
     assert all(r.kept for r in rows[:30]) and not any(r.kept for r in rows[30:])
     assert [r.base_failed for r in rows[30:]] == [False] * 3 + [True] * 4
     assert rows[33].n_repeat_words == 40 and rows[36].n_dup_lines == 1 and rows[36].n_symbols == 2 and rows[36].word_chars == 4
+
+
+def test_word_order_counts(spark):
+    # Made-up prose: each word has three words that may follow it.
+    texts = []
+    for i in range(150):
+        r, at, text = random.Random(i), i, []
+        for _ in range(200):
+            text.append("".join("aeioulnrst"[int(d)] for d in f"{at * 7919 % 100000:05}"))
+            at = (at * 3 + r.choice((1, 50, 120))) % 200
+        texts.append(text)
+    shuffled = [random.Random(i).sample(texts[i], 200) for i in range(5)]
+    docs = frame(spark, [" ".join(t) for t in [*texts, *shuffled]])
+    cost = [r.nats / r.units for r in document_measures(docs, TextModel.train(docs)).orderBy("doc_id").collect()]
+    assert max(cost[:150]) + math.log(1.2) < min(cost[150:])
+
+
+def test_repeated_words_are_no_prose(spark):
+    r = random.Random(4)
+    known = ["".join(r.choices("aeioulnrstmdpg", k=8)) for _ in range(2000)]
+    texts = [r.choices(known, k=200) for _ in range(60)] + [[w for w in r.choices(known, k=30) for _ in range(7)] for _ in range(5)]
+    rows = quality_verdicts(frame(spark, [" ".join(t) for t in texts])).orderBy("doc_id").collect()
+    assert all(x.kept for x in rows[:60]) and not any(x.kept or x.base_failed for x in rows[60:])
