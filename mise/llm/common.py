@@ -23,6 +23,8 @@ SYMBOLS = b"#*$%&|<>"
 SLICE_BYTES = 4_000_000
 #: Words that a repeated passage has at least.
 REPEAT_WORDS = 8
+#: Lower-cases A-Z and turns every other ASCII character but a-z and 0-9 into a space.
+_TERM_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
 def word_count(text: str | Column) -> Column:
@@ -66,6 +68,11 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         yield batch.slice(start, end - start)
 
 
+def terms(text: bytes | None) -> list[bytes]:
+    """The runs of letters, digits and non-ASCII characters in UTF-8 text, with A-Z in lower case."""
+    return (text or b"").translate(_TERM_BYTES).split()
+
+
 class WordIds(dict):
     """Numbers words in order of first sight; ``ids[word]`` never fails."""
 
