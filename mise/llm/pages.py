@@ -1,11 +1,13 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
 A page is read as a stream of text slots, each named by the elements around
-it. The streams of one host are aligned one after the other: what only some
-pages have becomes optional, what follows itself becomes a repeated group. The
-result, a regular expression without alternatives, is the host's wrapper.
-Outside marked articles, slots whose text hardly changes between a host's
-articles belong to the template, whatever their elements are called.
+it. Text that most articles of a host have in the same slot is a fixed string.
+The streams of one host are aligned: what only some pages have becomes
+optional, what follows itself becomes a repeated group, and slots whose text
+differs stay open. The result, a regular expression without alternatives, is
+the host's wrapper. Fixed strings before its first open slot or after its last
+one are the site's, not the article's; those between, such as subheadings that
+all recipes share, belong to the article.
 """
 
 from __future__ import annotations
@@ -25,16 +27,15 @@ from pyspark.sql import functions as F
 
 from mise.llm.common import saved
 
-#: The head needs no end tag, so its elements are skipped one by one. A title ends at the next element at the latest.
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)(?![\w:-]).*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<svg(?![\w:-])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
-    r"|<(?P<closed>noscript|template|textarea|svg|iframe)(?![\w:-]).*?</(?P=closed)\s*>"
-    r"|<title(?![\w:-])[^<]*(?:<(?!/?(?:title|head|body|meta|link|script|style|div|p|h1|header|nav|main|article)\b)[^<]*)*(?:</title\s*>)?"
-    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<",
-    re.S | re.I)
-ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none", re.I)
+#: Where markup starts: a comment, a tag, or a declaration.
+MARKUP = re.compile(r"<(?:!--|(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)|[!?/])")
+#: The rest of a tag. Quotes hold a value only after an equals sign. Nothing is read twice, however broken the tag is.
+ATTRIBUTES = re.compile(r"""(?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*+>""")
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+#: Elements without text of the page. Those of the second group count only if they have an end tag.
+SILENT, CLOSED = {"script", "style"}, set("noscript template textarea svg iframe".split())
+#: A title ends at the next of these elements at the latest.
+TITLE_END = re.compile(r"</title\s*>|(?=</?(?:title|head|body|meta|link|script|style|div|p|h1|header|nav|main|article)\b)", re.I)
 
 VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -44,18 +45,24 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "tr": ({"tr"}, {"table"}), "td": (
         "th": ({"td", "th"}, {"table"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"})}
 #: Elements that never hold an article's own text. A form may, since some sites wrap the whole page in one.
 OTHER_ELEMENTS = set("nav footer aside button select dialog menu".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Words in classes, ids and roles that name such parts of a page.
 OTHER_WORDS = set("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs consent cookie cookies footer
 form login menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related search share
 sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
 #: Words that name readers' discussions, which may be longer than the article.
 TALK_WORDS = set("comment comments disqus discussion replies reply responses".split())
-#: A class with one of these says something about the page, as in has-sidebar or ad-free, and names no part of it.
-STATE_WORDS = set("has with without free open".split())
+#: Words that say where or in what form a part stands. A name counts only if it has no words but these and the above:
+#: related-posts is a part of the page, related-work is about something.
+PLACE_WORDS = set("""area article articles bar block body bottom box button buttons col column container content desktop entry
+fixed global group header icons inner item items js left link links list main mobile outer page pages panel policy post posts
+primary right row secondary section site slot sticky story thread title top unit user wrap wrapper""".split())
+#: Elements nested deeper than this share their parent's slot, and its part of the page.
+DEEPEST = 60
 #: How surely an element is another part of the page than the article.
 LIKELY, TALK, CERTAIN = 1, 2, 3
-#: A slot is template text if on average this many different pages have the same text there.
-TEMPLATE_PAGES = 10
+#: Page layouts or wrappers of a host that one task aligns, about.
+SLICE_LAYOUTS = 200
 
 
 class Block(NamedTuple):
@@ -79,19 +86,67 @@ def _words(text: str) -> set[str]:
 
 def _element(name: str, attributes: str) -> tuple[str, int]:
     """An element's name in slots, with its classes, and the kind of other part it is, or 0."""
-    found = [a or b or c for _, a, b, c in ATTRIBUTE.findall(attributes)]
-    label = ".".join([name, *sorted(_words(" ".join(found)))])
+    given = {key.lower(): a or b or c for key, a, b, c in ATTRIBUTE.findall(attributes)}
+    names = " ".join(given.get(key, "") for key in ("class", "id", "role"))
+    label = ".".join([name, *sorted(_words(names))])
     if name in ("html", "body", "article", "main"):
         return label, 0
-    if name in OTHER_ELEMENTS or HIDDEN.search(attributes):
+    if name in OTHER_ELEMENTS or "hidden" in given or re.search(r"display\s*:\s*none", given.get("style", ""), re.I):
         return label, CERTAIN
-    named = set().union(*(words for words in map(_words, " ".join(found).split()) if not words & STATE_WORDS))
+    if name in HEADINGS:
+        return label, 0  # ids of headings are made of their text
+    parts = [words for words in map(_words, names.split()) if words <= OTHER_WORDS | TALK_WORDS | PLACE_WORDS]
+    named = set().union(*parts)
     return label, TALK if named & TALK_WORDS else LIKELY if name == "form" or named & OTHER_WORDS else 0
 
 
+def _tokens(html: str) -> Iterator[tuple[str, bool, str]]:
+    """Tags as (name, whether it ends an element, attributes), and text as ("", False, text).
+
+    Every character is looked at a few times at most, also on pages whose tags,
+    quotes or elements never end.
+    """
+    at, quoted, endless = 0, True, set()
+    while at < len(html):
+        found = MARKUP.search(html, at)
+        if not found:
+            yield "", False, html[at:]
+            return
+        if found.start() > at:
+            yield "", False, html[at : found.start()]
+        at, name = found.end(), (found["name"] or "").lower()
+        if found[0] == "<!--":
+            at = html.find("-->", at) + 3
+            if at < 3:
+                return
+            continue
+        rest = ATTRIBUTES.match(html, at) if quoted and name else None
+        end = rest.end() if rest else html.find(">", at) + 1
+        if not end:
+            return  # the page breaks off inside a tag
+        quoted = quoted and (not name or rest is not None)
+        attributes, at = html[at : end - 1], end
+        if not found["end"]:
+            if name in SILENT or name in CLOSED - endless:
+                if name == "svg" and attributes.endswith("/"):
+                    continue
+                close = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+                if close or name in SILENT:
+                    at = close.end() if close else len(html)
+                    continue
+                endless.add(name)
+            elif name == "title":
+                close = TITLE_END.search(html, at)
+                at = close.end() if close else len(html)
+                continue
+        if name:
+            yield name, bool(found["end"]), attributes
+
+
 def text_blocks(html: str) -> Iterator[Block]:
     """The page's blocks of text in order."""
     stack: list[tuple[str, str, bool, tuple, tuple]] = [("", "", False, (), ())]  # name, then as in Block
+    opened: Counter[str] = Counter()  # names in the stack
     parts: list[str] = []
     unlinked = count = 0
 
@@ -104,35 +159,37 @@ def text_blocks(html: str) -> Iterator[Block]:
             yield Block(slot, text, unlinked, article, around, within)
         unlinked = 0
 
-    for token in TOKEN.finditer(html):
-        name = (token["name"] or "").lower()
+    def closed(at: int) -> None:
+        opened.subtract(entry[0] for entry in stack[at:])
+        del stack[at:]
+
+    for name, ends, rest in _tokens(html):
         if not name:
-            if token[0][0] != "<" or token[0] == "<":
-                parts.append(unescape(token[0]))
-                if not any(entry[0] == "a" for entry in stack):
-                    unlinked += len(parts[-1].strip())
+            parts.append(unescape(rest))
+            if not opened["a"]:
+                unlinked += len(parts[-1].strip())
             continue
         if name in BLOCKS:
             yield from ended()
         elif name in ("br", "td", "th", "img", "option"):
             parts.append(" ")
-        if token["end"]:
-            at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
-            if at:
+        if ends:
+            if opened[name]:
+                at = next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name)
                 if parts and any(entry[0] in BLOCKS for entry in stack[at:]):
                     yield from ended()
-                del stack[at:]
+                closed(at)
             continue
         closes, until = ENDS.get(name, ({"p"}, BLOCKS - {"p"}) if name in BLOCKS else (set(), set()))
-        for k in range(len(stack) - 1, 0, -1):
+        for k in range(len(stack) - 1, 0, -1) if any(opened[other] for other in closes) else ():
             if stack[k][0] in closes:
-                del stack[k:]
+                closed(k)
                 break
             if stack[k][0] in until:
                 break
         if name in VOID:
             continue
-        label, other = _element(name, token["attributes"])
+        label, other = _element(name, rest)
         _, slot, article, around, within = stack[-1]
         if name == "header" and not article:
             other = CERTAIN
@@ -140,13 +197,14 @@ def text_blocks(html: str) -> Iterator[Block]:
             label = ""  # inline markup makes no slot of its own
         elif name not in BLOCKS:
             yield from ended()
-        if other:
+        if other and len(around) + len(within) < DEEPEST:
             count += 1
             if article:
                 within += ((count, other),)
             else:
                 around += ((count, other),)
-        stack.append((name, f"{slot}/{label}" if label else slot, article or name in ("article", "main"), around, within))
+        opened[name] += 1
+        stack.append((name, f"{slot}/{label}" if label and slot.count("/") < DEEPEST else slot, article or name in ("article", "main"), around, within))
     yield from ended()
 
 
@@ -215,115 +273,161 @@ def align(wrapper: list[str], stream: list[str], optional: set[str]) -> list[str
     return merged
 
 
-def infer_wrapper(streams: list[list[str]], repeated: set[tuple[str, ...]] = frozenset()) -> tuple[list[str], str]:
-    """The slots of the wrapper that fits all streams, and the wrapper as an expression with ? and +.
+class Wrapper(NamedTuple):
+    """Aligned slots in order, those that some pages lack, and groups that follow themselves."""
 
-    ``repeated`` are groups already known to follow themselves.
-    """
-    repeated = set(repeated)
-    optional: set[str] = set()
-    wrapper = fold_repeats(streams[0], repeated) if streams else []
-    for stream in streams[1:]:
-        wrapper = fold_repeats(align(wrapper, fold_repeats(stream, repeated), optional), repeated)
-    groups = sorted(repeated, key=len, reverse=True)
-    pieces, at = [], 0
-    while at < len(wrapper):
-        group = next((g for g in groups if tuple(wrapper[at : at + len(g)]) == g), (wrapper[at],))
-        inner = " ".join(f"{slot}?" if slot in optional else slot for slot in group)
-        pieces.append(f"({inner})+" if group in repeated else inner)
-        at += len(group)
-    return list(dict.fromkeys(wrapper)), " ".join(pieces)
+    slots: list[str]
+    optional: set[str]
+    repeated: set[tuple[str, ...]]
 
+    def expression(self) -> str:
+        """The wrapper as a regular expression over slots with ? and +."""
+        groups = sorted(self.repeated, key=lambda g: (-len(g), g))
+        pieces, at = [], 0
+        while at < len(self.slots):
+            group = next((g for g in groups if tuple(self.slots[at : at + len(g)]) == g), (self.slots[at],))
+            inner = " ".join(f"{slot}?" if slot in self.optional else slot for slot in group)
+            pieces.append(f"({inner})+" if group in self.repeated else inner)
+            at += len(group)
+        return " ".join(pieces)
 
-def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def site_strings(self) -> list[str]:
+        """The fixed strings around the article: all before the first open slot and after the last one.
+
+        A heading beside an open slot introduces it, so it stays. A site without open slots has no such strings.
+        """
+        open_ = [k for k, slot in enumerate(self.slots) if FIXED not in slot]
+        if not open_:
+            return []
+        beside = {self.slots[k].rpartition("/")[0] for k in open_}
+        edges = {*self.slots[: open_[0]], *self.slots[open_[-1] :]} - {*self.slots[open_[0] : open_[-1] + 1]}
+        return sorted(slot for slot in edges if not (
+            slot.partition(FIXED)[0].rpartition("/")[2].partition(".")[0] in HEADINGS and slot.partition(FIXED)[0].rpartition("/")[0] in beside))
+
+
+#: Stands between a slot's name and the digest of its fixed string.
+FIXED = "="
+
+
+def merge_wrappers(wrappers: list[Wrapper]) -> Wrapper:
+    """The wrapper that fits all pages of the given ones; a page's own stream is a wrapper too."""
+    repeated = set().union(*(w.repeated for w in wrappers))
+    optional = set().union(*(w.optional for w in wrappers))
+    merged = fold_repeats(wrappers[0].slots, repeated)
+    for other in wrappers[1:]:
+        merged = fold_repeats(align(merged, fold_repeats(other.slots, repeated), optional), repeated)
+    return Wrapper(merged, optional, repeated)
+
+
+_BLOCK = pa.struct([("slot", pa.string()), ("digest", pa.int64()), ("marked", pa.bool_()), ("text", pa.string())])
+_PAGES = [("host", pa.string()), ("article", pa.int64()), ("blocks", pa.list_(_BLOCK))]
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's own blocks of text."""
     for batch in batches:
         rows = []
-        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            texts: dict[str, list[str]] = {}
-            stream = []
-            blocks = list(text_blocks(html.as_py() or ""))
-            for block in blocks:
-                texts.setdefault(block.slot, []).append(block.text)
-                stream.append(block.slot)
-            repeated: set[tuple[str, ...]] = set()
-            own = "\n".join(block.text for block in own_blocks(blocks))
-            digest = blake2b(own.encode(errors="replace"), digest_size=8).digest()
-            rows.append({"host": host, "article": int.from_bytes(digest, "big", signed=True), "stream": fold_repeats(stream, repeated),
-                         "repeated": sorted(map(list, repeated)), "texts": [{"slot": slot, "text": "\n".join(parts)} for slot, parts in texts.items()]})
-        yield pa.RecordBatch.from_pylist(rows, _STREAMS)
-
+        for html in batch["html"]:
+            own = own_blocks(list(text_blocks(html.as_py() or "")))
+            blocks = [{"slot": b.slot, "digest": _digest(b.text), "marked": b.article, "text": b.text} for b in own]
+            rows.append((_digest("\n".join(b.text for b in own)), blocks))
+        articles, blocks = zip(*rows) if rows else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch["page_id"], batch["url"], batch["host"], pa.array(articles, pa.int64()), pa.array(blocks, pa.list_(_BLOCK))],
+            ["page_id", "url", *(name for name, _ in _PAGES)])
+
+
+def read_pages(pages: DataFrame) -> DataFrame:
+    """Of every page page_id, url, host, a digest of its article, and the article's blocks, the site's own strings among them."""
+    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    id_type = pages.schema["page_id"].dataType.simpleString()
+    return pages.select("page_id", "url", F.coalesce(host, F.lit("")).alias("host"), "html").mapInArrow(
+        _read, f"page_id {id_type}, url string, host string, article long, "
+               "blocks array<struct<slot: string, digest: long, marked: boolean, text: string>>")
 
-_STREAMS = pa.schema([("host", pa.string()), ("article", pa.int64()), ("stream", pa.list_(pa.string())),
-                      ("repeated", pa.list_(pa.list_(pa.string()))), ("texts", pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string())])))])
 
+def _merge(rows: pd.DataFrame) -> pd.DataFrame:
+    # The most frequent layout leads, so that the order of rows changes nothing.
+    ordered = sorted(zip((-rows["n"]).tolist(), map(list, rows["slots"]), map(set, rows["optional"]),
+                         ({tuple(group) for group in groups} for groups in rows["repeated"])), key=lambda row: row[:2])
+    slots, optional, repeated = merge_wrappers([Wrapper(*row[1:]) for row in ordered])
+    return pd.DataFrame([[rows["host"].iloc[0], int(rows["part"].iloc[0]), int(rows["n"].sum()), slots, sorted(optional), sorted(map(list, repeated))]],
+                        columns=["host", "part", "n", "slots", "optional", "repeated"])
 
-def site_wrappers(pages: DataFrame) -> DataFrame:
-    """Per host its wrapper (an expression over slots) and template_slots, whose text belongs to the template.
 
-    ``pages`` has host and html. All pages count; equal streams are merged
-    before a host's alignment, so its task sees each page layout once.
-    """
-    seen = pages.select("host", "html").mapInArrow(
-        _streams, "host string, article long, stream array<string>, repeated array<array<string>>, "
-                  "texts array<struct<slot: string, text: string>>")
-    seen = saved(seen.select(
-        "host", "article", "stream", "repeated",
-        F.transform("texts", lambda t: F.struct(t["slot"].alias("slot"), F.xxhash64(t["text"]).alias("text"))).alias("texts"),
-    ), "page-streams")
-
-    def infer(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        # The most frequent layout leads, so that the order of rows changes nothing.
-        ordered = sorted(zip(-rows["n"], map(list, rows["stream"])))
-        repeated = {tuple(group) for groups in rows["repeated"] for group in groups}
-        slots, wrapper = infer_wrapper([stream for _, stream in ordered], repeated)
-        return pd.DataFrame({"host": [key[0]], "slots": [slots], "wrapper": [wrapper]})
-
-    wrappers = seen.groupBy("host", "stream", "repeated").agg(F.count("*").alias("n")).groupBy("host").applyInPandas(
-        infer, "host string, slots array<string>, wrapper string")
-    # Copies of an article show nothing about the template around them, whatever else differs, so articles count once.
-    fixed = (
-        seen.select("host", "article", F.explode("texts").alias("t")).groupBy("host", "t.slot", "t.text", "article").count()
-        .groupBy("host", "slot", "text").agg(F.count("*").alias("pages"))
-        .groupBy("host", "slot").agg(F.sum("pages").alias("pages"), F.count("*").alias("texts"))
-        .where(F.col("pages") >= TEMPLATE_PAGES * F.col("texts"))
-        .groupBy(F.col("host").alias("h")).agg(F.collect_set("slot").alias("fixed"))
-    )
-    return wrappers.join(fixed, F.col("host").eqNullSafe(F.col("h")), "left").select(
-        "host", "wrapper",
-        F.coalesce(F.array_sort(F.array_intersect("slots", "fixed")), F.array().cast("array<string>")).alias("template_slots"))
-
-
-def article_text(html: str, template_slots: set[str]) -> str:
-    """The article's blocks, one per line.
-
-    Text in a marked article stays even where all pages of the host have it,
-    such as the same subheadings.
-    """
-    blocks = [block for block in text_blocks(html) if block.article or block.slot not in template_slots]
-    return "\n".join(block.text for block in own_blocks(blocks))
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for host, stream in zip(batch["host"].to_pylist(), batch["stream"].to_pylist()):
+            repeated: set[tuple[str, ...]] = set()
+            rows.append({"host": host, "slots": fold_repeats(stream, repeated), "repeated": sorted(map(list, repeated))})
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([
+            ("host", pa.string()), ("slots", pa.list_(pa.string())), ("repeated", pa.list_(pa.list_(pa.string())))]))
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [article_text(html.as_py() or "", set(slots or ()))
-                 for html, slots in zip(batch["html"], batch["template_slots"].to_pylist())]
+        wrappers = [Wrapper(slots, set(optional), {tuple(group) for group in repeated}) for slots, optional, repeated in
+                    zip(*(batch[c].to_pylist() for c in ("slots", "optional", "repeated")))]
         yield pa.RecordBatch.from_pydict({
-            "page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string()),
-            "n_chars": pa.array(map(len, texts), pa.int64())})
+            "host": batch["host"], "wrapper": pa.array([w.expression() for w in wrappers], pa.string()),
+            "site_strings": pa.array([w.site_strings() for w in wrappers], pa.list_(pa.string()))})
+
+
+def site_wrappers(seen: DataFrame) -> DataFrame:
+    """Per host its wrapper (an expression over slots) and site_strings, the fixed strings around its articles.
+
+    ``seen`` is the result of :func:`read_pages`. A string is fixed if more than
+    half of a host's different articles have it in the same slot, two at least.
+    Copies of an article count once. A host's layouts are aligned slice by
+    slice, and the slices' wrappers again, until one is left.
+    """
+    articles = seen.groupBy("host").agg(F.count_distinct("article").alias("articles"))
+    fixed = seen.select("host", "article", F.explode("blocks").alias("b")).select("host", "article", "b.slot", "b.digest").distinct()
+    fixed = fixed.groupBy("host", "slot", "digest").agg(F.count("*").alias("holding")).where("holding > 1").join(
+        articles, "host").where("2 * holding > articles")
+    key = F.concat("slot", F.lit(FIXED), F.col("digest").cast("string"))
+    fixed = fixed.groupBy(F.col("host").alias("h")).agg(F.collect_set(key).alias("fixed"))  # twice a page's blocks at most
+    named = F.transform("blocks", lambda b: F.concat(b["slot"], F.lit(FIXED), b["digest"].cast("string")))
+    stream = F.transform(F.arrays_zip(named.alias("key"), F.col("blocks.slot").alias("slot")),
+                         lambda b: F.when(F.array_contains("fixed", b["key"]), b["key"]).otherwise(b["slot"]))
+    layouts = seen.select("host", "blocks").join(fixed, F.col("host") == F.col("h"), "left").withColumn(
+        "fixed", F.coalesce("fixed", F.array().cast("array<string>"))).select("host", stream.alias("stream")).mapInArrow(
+        _streams, "host string, slots array<string>, repeated array<array<string>>")
+    layouts = saved(layouts.groupBy("host", "slots", "repeated").agg(F.count("*").alias("n")), "layouts")
+    slices = layouts.groupBy(F.col("host").alias("h")).agg(F.ceil(F.count("*") / SLICE_LAYOUTS).alias("slices"))
+    parts = slices.agg(F.max("slices")).first()[0] or 0
+    found = layouts.join(slices, F.col("host") == F.col("h")).select(
+        "host", F.pmod(F.xxhash64("slots"), "slices").alias("part"), "n", "slots", F.array().cast("array<string>").alias("optional"), "repeated")
+    while parts:
+        found = saved(found.groupBy("host", "part").applyInPandas(_merge, found.schema), "wrappers")
+        found = found.withColumn("part", F.floor(F.col("part") / SLICE_LAYOUTS))
+        parts = 0 if parts == 1 else -(-parts // SLICE_LAYOUTS)
+    return found.select("host", "slots", "optional", "repeated").mapInArrow(_finished, "host string, wrapper string, site_strings array<string>")
+
+
+def article_text(html: str) -> str:
+    """A single page's own blocks of text, one per line, where nothing is known about its site."""
+    return "\n".join(block.text for block in own_blocks(list(text_blocks(html))))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """The main text of every page: page_id, url, text and n_chars (code points).
 
     Character references are decoded, white space inside a block becomes one
-    space, and blocks are joined by line ends. A page without article text,
-    and a NULL page, give an empty text. Pages whose URL names no host share one
-    wrapper. Repeated rows each give a row.
+    space, and blocks are joined by line ends. Text in a marked article stays
+    even where all pages of the host have it. A page without article text, and a
+    NULL page, give an empty text. Pages whose URL names no host share one
+    wrapper. Repeated rows each give a row. Other columns play no part.
     """
-    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    pages = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
-    fixed = saved(site_wrappers(pages).where(F.size("template_slots") > 0), "wrappers")
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(fixed.select("host", "template_slots"), "host", "left").select(
-        "page_id", "url", "html", "template_slots"
-    ).mapInArrow(_extract, f"page_id {id_type}, url string, text string, n_chars long")
+    seen = saved(read_pages(pages), "page-blocks")
+    site = site_wrappers(seen).where(F.size("site_strings") > 0).select(F.col("host").alias("h"), "site_strings")
+    own = F.filter("blocks", lambda b: b["marked"] | F.col("site_strings").isNull() | ~F.array_contains(
+        "site_strings", F.concat(b["slot"], F.lit(FIXED), b["digest"].cast("string"))))
+    text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
+    return seen.join(site, F.col("host") == F.col("h"), "left").select("page_id", "url", text.alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))

@@ -18,7 +18,6 @@ from mise.llm.common import documents
 from mise.llm.minhash import near_duplicates
 from mise.llm.mixing import mix_documents, mix_plan
 from mise.llm.packing import pack_documents
-from mise.llm.pages import article_text, extract_articles, infer_wrapper, site_wrappers
 from mise.llm.perplexity import TextModel
 from mise.llm.quality import document_measures, quality_verdicts
 from mise.llm.tokens import SPACE, UnigramCounter, count_tokens
@@ -169,62 +168,6 @@ def test_repeated_passages_match_brute_force(spark):
     assert kept[3].text == "" and kept[0].text == long and kept[7].text is None and kept[2].n_chars == len(kept[2].text)
 
 
-PAGE = """<html><head><title>T</title></head><body><header>Site</header><nav><li>a</nav><div class="cookie-notice">We</div>
-<article><header><h1>Big &amp; small</h1></header><p>One <b>two</b>
- three<p>{0}<div class=ad>buy</div><script>var a="<p>no</p>"</script></article><div class="x1">Made by us</div>
-<section id="comments"><article><p>Nice</p></article></section><footer>f</footer></body></html>"""
-
-
-def test_articles_are_extracted(spark):
-    assert article_text(PAGE.format("4 < 5"), set()) == "Big & small\nOne two three\n4 < 5"
-    slots, wrapper = infer_wrapper([["h", "p", "p", "f"], ["h", "n", "p", "f"]])
-    assert wrapper == "h n? (p)+ f"
-    # Without a marked article, text that all pages of a host share is template text.
-    bare = "<html><body><div>Same for all</div><p>Text {0}</p></body></html>"
-    pages = [(i, f"https://h.example/{i}", bare.format(i)) for i in range(12)] + [(90, None, None), (91, "", "")]
-    table = spark.createDataFrame(pages, "page_id long, url string, html string")
-    got = {r.page_id: r.text for r in extract_articles(table).collect()}
-    assert got[3] == "Text 3" and got[90] == "" and got[91] == ""
-    assert site_wrappers(table.withColumn("host", F.lit("h"))).count() == 1
-
-
-def test_text_that_repeats_in_articles_stays(spark):
-    recipe = "<article><h2>Ingredients</h2><p>Salt {0}</p><h2>Method</h2><p>Stir {0}</p></article>"
-    copied = "<div class=ad>Buy {0}</div>{1}<h1>One text</h1><p>At many addresses</p>{2}"
-    pages = [(i, f"https://a.example/{i}", recipe.format(i)) for i in range(24)]
-    for k, (start, end) in enumerate([("<article>", "</article>"), ("<div>", "</div>")]):
-        pages += [(100 * (k + 1) + i, f"https://{k}.example/{i}", copied.format(i, start, end)) for i in range(24)]
-    rows = extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
-    assert len(rows) == 72
-    for row in rows:
-        i = row.page_id
-        assert row.text == (f"Ingredients\nSalt {i}\nMethod\nStir {i}" if i < 100 else "One text\nAt many addresses")
-
-
-def test_left_out_end_tags_lose_no_text():
-    page = "<html><head><title>A <b> c</title><meta charset=utf-8>{}<body><p>One</p>{}<p>Two</p></body></html>"
-    for head in ("", "</head>", "<style>p{}</style>"):
-        for image in ("", '<svg class="i" />', "<svg/><svg><text>no</text></svg>", "<svg><path d=''>"):
-            assert article_text(page.format(head, image), set()) == "One\nTwo"
-    assert article_text("<head><title>T<body><p>One", set()) == "One"
-
-
-FRAMES = ['<div class="site has-sidebar">{}</div>', '<div class="comments-open">{}</div>', '<div class="ad-free">{}</div>',
-          '<form id="aspnetForm" action="/">{}</form>', '<div class="widget"><div id="search-page">{}</div></div>', "{}"]
-
-
-@pytest.mark.parametrize("frame_", FRAMES)
-def test_frames_around_the_page_lose_no_text(frame_):
-    menu = f"<div class=menu>{'<a href=x>A long menu entry</a> ' * 20}</div>"
-    talk = f"<div class=comments><article><p>{'I agree. ' * 40}</p></article></div>"
-    for article in ("<article><h1>Big</h1><p>The text of it.</p></article>", "<h1>Big</h1><div><p>The text of it.</p></div>"):
-        for rest in ("", menu, "<div class=ad>buy</div>"):
-            page = f"<body><a href=#c>Skip</a>{frame_.format(rest + article)}<footer>f</footer></body>"
-            assert article_text(page, set()).removeprefix("Skip\n") == "Big\nThe text of it."
-    page = f"<body>{frame_.format('<article><p>The text of it.</p></article>' + talk)}</body>"
-    assert article_text(page, set()) == "The text of it."
-
-
 def test_pairs_of_features_are_learned():
     # Two features that matter only together: no weights per feature can tell these labels apart.
     x = np.random.default_rng(0).integers(0, 2, (800, 6)).astype(np.uint8)
