@@ -38,6 +38,7 @@ from mise.sources.export_files import parse_action_lines
 log = logging.getLogger(__name__)
 
 _DEFAULT_TRIGGER = {"availableNow": True}
+_SEVERAL_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -189,7 +190,14 @@ def export_hour_counts(
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: write_batch(df, out_dir, batch_id)
     )
-    return _start(writer, checkpoint, trigger)
+    # Where one query may hold several stateful operators, Spark drops late rows by the watermark of
+    # one batch before; with a single one it can use the current watermark. The query keeps this setting.
+    before = spark.conf.get(_SEVERAL_STATEFUL)
+    spark.conf.set(_SEVERAL_STATEFUL, "false")
+    try:
+        return _start(writer, checkpoint, trigger)
+    finally:
+        spark.conf.set(_SEVERAL_STATEFUL, before)
 
 
 def hour_counts(spark: SparkSession, out_dir: str) -> DataFrame:
