@@ -21,7 +21,7 @@ from mise.llm.packing import pack_documents
 from mise.llm.perplexity import TextModel
 from mise.llm.quality import document_measures, quality_verdicts
 from mise.llm.tokens import SPACE, UnigramCounter, count_tokens
-from mise.llm.toxicity import FactorizationMachine, toxicity_scores, train
+from mise.llm.toxicity import toxicity_scores, train
 from mise.llm.vectors import similar_vectors
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -168,12 +168,28 @@ def test_repeated_passages_match_brute_force(spark):
     assert kept[3].text == "" and kept[0].text == long and kept[7].text is None and kept[2].n_chars == len(kept[2].text)
 
 
-def test_pairs_of_features_are_learned():
-    # Two features that matter only together: no weights per feature can tell these labels apart.
-    x = np.random.default_rng(0).integers(0, 2, (800, 6)).astype(np.uint8)
-    y = (x[:, 0] == x[:, 1]).astype(np.float32)
-    machine = FactorizationMachine(6).fit(x[:600], y[:600])
-    assert ((machine.logits(x[600:].astype(np.float32)) > 0) == y[600:]).mean() > 0.95
+def test_words_that_count_only_together_are_learned(spark):
+    # Made-up texts: the label says whether "red" and "fox" are both there or both missing, so neither word tells anything alone.
+    texts, labels = [], []
+    for i in range(1600):
+        r = random.Random(i)
+        pair = [w for w in ("red", "fox") if r.random() < 0.5]
+        texts.append(" ".join(r.sample([*pair, *words(i, 25, 300)], len(pair) + 25)))
+        labels.append((i, int(len(pair) != 1)))
+    docs = frame(spark, [*texts, "", None]).withColumn("toxic", F.lit(7))
+    table = spark.createDataFrame([*labels, (5000, 1), (1, None)], "doc_id long, toxic int")
+    rows = toxicity_scores(docs, train(docs.drop("toxic"), table, F.col("doc_id") % 4 != 2)).collect()
+    assert len(rows) == 1602 and all(0 <= r.score <= 1 for r in rows)
+    held_out = [(r.score > 0.5) == labels[r.doc_id][1] for r in rows if r.doc_id < 1600 and r.doc_id % 4 == 2]
+    assert sum(held_out) > 0.9 * len(held_out)
+
+
+def test_toxicity_without_both_labels(spark):
+    docs = frame(spark, ["a b", None])
+    for labels, score in (([], 0), ([(0, 1)], 1), ([(0, 0), (0, 0)], 0)):
+        model = train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), F.lit(True))
+        assert [round(r.score) for r in toxicity_scores(docs.union(docs), model).collect()] == [score] * 4
+        assert toxicity_scores(docs.limit(0), model).count() == 0
 
 
 def test_toxicity_on_held_out_documents(spark, data_root):
