@@ -10,28 +10,35 @@ long text are aligned by different tasks and joined in a tree.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from mise.llm.common import saved, text_slices
 
 #: Characters of a range; longer texts are spread over tasks.
 RANGE_CHARS = 50_000
+#: Bytes of text that are aligned at once, about.
+TASK_BYTES = 1_000_000
 #: Neighbouring fragments that one task joins at a time.
 FAN_IN = 8
-#: Words whose alignment a task remembers; beyond that it starts anew.
-KNOWN_WORDS = 500_000
+#: How byte-level vocabularies of this kind split texts before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bits of a token id in a link.
+ID_BITS = 20
 #: Neither tokenizer has a token across a single space between two other characters, so texts may be cut there.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -63,83 +70,81 @@ def joined(left: Fragment, right: Fragment) -> Fragment:
     return Fragment(left.head, True, _chained(_chained(left.groups, between, ";"), right.groups, ";"), right.tail)
 
 
-def fragment(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> Fragment:
-    """The fragment of a range from each tokenizer's tokens, as (id, byte where it ends)."""
-    ends = sorted({end for _, end in a} & {end for _, end in b})
-    sides = []
-    for tokens in (a, b):
-        parts: list[list[str]] = [[]]
-        at = 0
-        for token, end in tokens:
-            while at < len(ends) and end > ends[at]:
-                parts.append([])
-                at += 1
-            parts[-1].append(str(token))
-        parts += [[]] * (len(ends) + 1 - len(parts))
-        sides.append([",".join(part) for part in parts])
-    if not ends:
-        return Fragment((sides[0][0], sides[1][0]))
-    pairs = list(zip(*sides))
-    return Fragment(pairs[0], True, ";".join(map("|".join, pairs[1:-1])), pairs[-1])
-
-
 def whole_text(found: Fragment) -> str:
     """The groups of a text from its fragment; a text starts and ends where both tokenizers do."""
     return _chained("|".join(found.head), found.groups, ";") if found.ended else ""
 
 
-class Word(NamedTuple):
-    """How one word with the space before it is aligned."""
+class Aligned(NamedTuple):
+    """A text's tokens and groups. Links are pairs of tokens that end together, packed into one number each."""
 
-    groups: str
     n_a: int
     n_b: int
-    links: list[int]  # pairs of tokens that end together, packed into one number each
-    exact: bool  # whether both tokenizers keep its bytes
+    groups: str
+    links: np.ndarray
+    times: np.ndarray
+
+
+def byte_pairs(vocabulary: str) -> Encoding:
+    """A byte-level tokenizer from its JSON text, which must list its merges in the order of their ids."""
+    model = json.loads(vocabulary)["model"]
+    letters = _byte_alphabet()
+    merged = {bytes(map(letters.__getitem__, "".join(pair.split(" ") if isinstance(pair, str) else pair))) for pair in model["merges"]}
+    order = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if order != sorted(order):
+        raise ValueError("the ids of merged tokens don't follow the order of merges")
+    tokens = {bytes(map(letters.__getitem__, token)): number for token, number in model["vocab"].items() if set(token) <= letters.keys()}
+    ranks = {token: number for token, number in tokens.items() if len(token) == 1 or token in merged}
+    return Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 class Aligner:
-    """Aligns texts word by word and remembers the words."""
-
-    def __init__(self, byte_tokenizer: str, piece_tokenizer: str):
-        self.a = Tokenizer.from_str(byte_tokenizer)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=piece_tokenizer)
-        char_bytes = _byte_alphabet()
-        added = {token for token in self.a.get_added_tokens_decoder()}
-        self.a_bytes = {number: token.encode() if number in added else bytes(map(char_bytes.__getitem__, token))
-                        for token, number in self.a.get_vocab().items()}
-        pieces = [self.b.id_to_piece(number) for number in range(self.b.get_piece_size())]
+    """Aligns many texts at once."""
+
+    def __init__(self, byte_tokenizer: str, piece_tokenizer: bytes):
+        self.a, self.b = byte_pairs(byte_tokenizer), SentencePieceProcessor(model_proto=piece_tokenizer)
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(number) else piece.replace("▁", " ").encode()
-                        for number, piece in enumerate(pieces)]
-        self.known: dict[str, Word] = {}
-
-    def align(self, word: str) -> Word:
-        """Tokens of a word without the space before it, which both tokenizers are given."""
-        a = self.a.encode(f" {word}", add_special_tokens=False).ids
-        b = self.b.encode(word)
-        sides = []
-        for ids, table in ((a, self.a_bytes), (b, self.b_bytes)):
-            end, tokens = 0, []
-            for token in ids:
-                end += len(table[token])
-                tokens.append((token, end))
-            sides.append(tokens)
-        data = f" {word}".encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
-            return Word("", 0, 0, [], False)
-        last = {end: token for token, end in sides[1]}
-        links = [token << 32 | last[end] for token, end in sides[0] if end in last]
-        return Word(whole_text(fragment(*sides)), len(a), len(b), links, True)
-
-    def words(self, text: str) -> list[str]:
-        """The words of a range, all of them known afterwards."""
-        words = CUT.split(text)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = self.align(word)
-        return words
+                        for number, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.a_sizes = np.zeros(self.a.n_vocab, np.int64)
+        for token in self.a.token_byte_values():
+            self.a_sizes[self.a.encode_single_token(token)] = len(token)
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        # Each id as text, with what follows it inside a group and at the end of its side.
+        self.a_texts, self.b_texts = (np.array([[f"{number}{mark}" for number in range(n)] for mark in marks], object)
+                                      for n, marks in ((self.a.n_vocab, ",|"), (len(self.b_bytes), ",;")))
+
+    def align(self, texts: list[str]) -> list[Aligned | None]:
+        """Aligns texts, each with a space in front; None where a tokenizer loses bytes, no groups for empty texts."""
+        b = self.b.encode(texts, num_threads=1)
+        exact = [b"".join(map(self.b_bytes.__getitem__, ids)) == f" {text}".encode() if text else True for ids, text in zip(b, texts)]
+        b = [ids if text and kept else [] for ids, text, kept in zip(b, texts, exact)]
+        a = [self.a.encode_ordinary(f" {text}") if text and kept else [] for text, kept in zip(texts, exact)]
+        (ids_a, edges_a), (ids_b, edges_b) = map(_flat, (a, b))
+        ends_a, ends_b = np.cumsum(self.a_sizes[ids_a]), np.cumsum(self.b_sizes[ids_b])
+        ended = np.zeros((2, int(ends_a[-1]) + 1 if len(ends_a) else 1), bool)
+        ended[0, ends_a], ended[1, ends_b] = True, True
+        last_a, last_b = ended[1, ends_a], ended[0, ends_b]  # the tokens that end groups
+
+        # Groups follow each other, A's tokens before B's.
+        through_a, through_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        place_a = np.arange(len(ids_a)) + np.append(0, through_b)[np.cumsum(last_a) - last_a]
+        place_b = np.arange(len(ids_b)) + through_a[np.cumsum(last_b) - last_b]
+        written = np.empty(len(ids_a) + len(ids_b), object)
+        written[place_a], written[place_b] = self.a_texts[last_a.astype(int), ids_a], self.b_texts[last_b.astype(int), ids_b]
+        written = written.tolist()
+
+        owner = np.searchsorted(edges_a, np.flatnonzero(last_a), "right") - 1
+        keys, times = np.unique(owner << 2 * ID_BITS | ids_a[last_a] << ID_BITS | ids_b[last_b], return_counts=True)
+        bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << 2 * ID_BITS)
+        links = keys & (1 << 2 * ID_BITS) - 1
+        edges = edges_a + edges_b
+        return [Aligned(len(a[k]), len(b[k]), "".join(written[edges[k] : edges[k + 1]])[:-1],
+                        links[bounds[k] : bounds[k + 1]], times[bounds[k] : bounds[k + 1]]) if exact[k] else None for k in range(len(texts))]
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    edges = np.cumsum([0, *map(len, lists)])
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(edges[-1])), edges
 
 
 @lru_cache(1)
@@ -165,59 +170,37 @@ def _aligner(files) -> Aligner:
     return Aligner(*files.value)
 
 
-def _measured(aligner: Aligner, text: str) -> tuple[bool, int, int, Counter, str]:
-    """Whether all bytes are kept, the tokens of each side, the links, and the groups of a text or range."""
-    words = aligner.words(text) if text else []
-    known = aligner.known
-    groups = ";".join([known[word].groups for word in words])
-    exact, n_a, n_b, links = True, 0, 0, Counter()
-    for word, times in Counter(words).items():
-        _, a, b, pairs, kept = known[word]
-        exact &= kept
-        n_a += a * times
-        n_b += b * times
-        for pair in pairs:
-            links[pair] += times
-    return exact, n_a, n_b, links, groups
-
-
 def _aligned_ranges(files):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(files)
         for batch in batches:
-            rows = []
-            for number, part, text in zip(*(batch[c].to_pylist() for c in ("id", "part", "text"))):
-                exact, n_a, n_b, links, groups = _measured(aligner, text)
-                # Where a range starts is for its neighbour to say, so its first group stays open.
-                first, _, rest = groups.partition(";")
-                head_a, _, head_b = first.partition("|")
-                rows.append((number, part, exact, n_a, n_b, list(links), list(links.values()),
-                             head_a, head_b, bool(groups), rest, "", ""))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RANGE)], schema=_RANGE)
+            for rows in text_slices(batch, "text", TASK_BYTES):
+                found = []
+                for number, part, range_ in zip(rows["id"].to_pylist(), rows["part"].to_pylist(), _aligner(files).align(rows["text"].to_pylist())):
+                    n_a, n_b, groups, links, times = range_ or Aligned(0, 0, "", [], [])
+                    # Where a range starts is for its neighbour to say, so its first group stays open.
+                    first, _, rest = groups.partition(";")
+                    head_a, _, head_b = first.partition("|")
+                    found.append((number, part, range_ is not None, n_a, n_b, links, times, head_a, head_b, bool(groups), rest, "", ""))
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), _RANGE)], schema=_RANGE)
 
     return align
 
 
 def _aligned_texts(files, schema: pa.Schema):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(files)
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                rows = []
-                for text in part["text"].to_pylist():
-                    exact, n_a, n_b, links, groups = _measured(aligner, text or "")
-                    rows.append(_summary(exact, n_a, n_b, links, groups))
+            for rows in text_slices(batch, "text", TASK_BYTES):
+                found = [_summary(text) for text in _aligner(files).align([text or "" for text in rows["text"].to_pylist()])]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], *(pa.array(c, f.type) for c, f in zip(zip(*rows), list(schema)[1:]))], schema=schema)
+                    [rows["doc_id"], *(pa.array(c, f.type) for c, f in zip(zip(*found), list(schema)[1:]))], schema=schema)
 
     return align
 
 
-def _summary(exact: bool, n_a: int, n_b: int, links: dict[int, int], groups: str) -> tuple:
-    if not exact or not groups:
+def _summary(text: Aligned | None) -> tuple:
+    if not text or not text.groups:
         return 0, 0, 0, "", [], []
-    return n_a, n_b, groups.count(";") + 1, sha256(groups.encode()).hexdigest(), list(links), list(links.values())
+    return text.n_a, text.n_b, text.groups.count(";") + 1, sha256(text.groups.encode()).hexdigest(), text.links, text.times
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +244,7 @@ def _long_texts(texts: DataFrame, files, schema: pa.Schema, types: str) -> DataF
         for batch in batches:
             for r in batch.to_pylist():
                 groups = whole_text(Fragment((r["head_a"], r["head_b"]), r["ended"], r["groups"], (r["tail_a"], r["tail_b"])))
-                row = _summary(r["exact"], r["n_a"], r["n_b"], dict(zip(r["links"], r["times"])), groups)
+                row = _summary(Aligned(r["n_a"], r["n_b"], groups, r["links"], r["times"]) if r["exact"] else None)
                 yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((r["doc_id"], *row), schema)], schema=schema)
 
     ids = ranges.where("part = 0").select(F.col("id").alias("i"), "doc_id")
@@ -299,7 +282,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) ->
     links = aligned.select("row", F.explode(F.arrays_zip("links", "times")).alias("l")).select(
         "row", F.col("l.links").alias("link"), F.col("l.times").alias("times"))
     counts = links.groupBy("link").agg(F.sum("times").alias("count"))
-    piece = F.col("link").bitwiseAND(0xFFFFFFFF)
+    piece = F.col("link").bitwiseAND(2**ID_BITS - 1)
     counts = saved(counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy(piece))), "link-counts")
     scores = links.join(counts, "link").groupBy(F.col("row").alias("r")).agg(
         F.sum("times").alias("n_links"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),

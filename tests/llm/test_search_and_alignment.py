@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from mise.llm import alignment, ranking
-from mise.llm.alignment import Fragment, align_tokens, fragment, joined, whole_text
+from mise.llm.alignment import Fragment, align_tokens, joined, whole_text
 from mise.llm.contamination import find_test_passages
 from mise.llm.queries import BYTE_VOCABULARY, VOCABULARY
 from mise.llm.ranking import rank_documents
@@ -201,6 +201,17 @@ def test_alignment_of_repeated_and_missing_rows(spark, tokenizer_files):
     assert len(rows) == 2 and rows[0] == rows[1] and rows[0].count_sum == 2 * rows[0].n_links
 
 
+def fragment(a, b):
+    """The fragment of a range of bytes from the tokens that end in it."""
+    ends = sorted({e for _, e in a} & {e for _, e in b})
+    held = [[[] for _ in range(len(ends) + 1)] for _ in range(2)]
+    for side, tokens in zip(held, (a, b)):
+        for token, end in tokens:
+            side[bisect_left(ends, end)].append(str(token))
+    parts = [tuple(map(",".join, pair)) for pair in zip(*held)]
+    return Fragment(parts[0], True, ";".join(map("|".join, parts[1:-1])), parts[-1]) if ends else Fragment(parts[0])
+
+
 @given(st.lists(st.integers(1, 4), max_size=30), st.lists(st.integers(1, 4), max_size=30), st.lists(st.integers(0, 80), max_size=4))
 def test_fragments_join_in_any_grouping(a, b, cuts):
     # Tokens of random lengths over the same bytes, cut into ranges anywhere, also inside groups.
