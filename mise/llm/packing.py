@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable
 
@@ -31,40 +31,47 @@ def sequence_cost(capacity: int) -> float:
 def best_fit(lengths: np.ndarray, capacities: tuple[int, ...], cost: Callable[[int], float]) -> tuple[np.ndarray, ...]:
     """Packs sequences no longer than the largest capacity; returns each one's bin and offset, and each bin's capacity.
 
-    The longest go first, each into the open bin that it leaves least room in.
-    Where none has room, the bin size opens that costs least once its spare
-    room is worth what room costs in the cheapest size. At last every bin
-    shrinks to the smallest capacity that holds its contents.
+    Every bin starts with the longest sequence left and takes, again and again,
+    the longest one that still fits. This is tried for each permitted size; the
+    size opens that costs least for each token it would hold, after shrinking to
+    the smallest capacity that holds its contents.
     """
     sizes = sorted(capacities)
-    rate = min(cost(size) / size for size in sizes)
-    opened = {}
+    waiting: dict[int, list[int]] = defaultdict(list)
+    for item, length in enumerate(lengths.tolist()):
+        waiting[length].append(item)
+    left = sorted(waiting)  # the lengths that are still to be packed
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    filled: list[int] = []
-    with_room: dict[int, list[int]] = defaultdict(list)  # open bins by their room
-    rooms: list[int] = []  # the rooms that some open bin has, in order
-    for item in np.argsort(-lengths, kind="stable").tolist():
-        length = int(lengths[item])
-        at = bisect_left(rooms, length)
-        if at < len(rooms):
-            room = rooms[at]
-            number = with_room[room].pop()
-            if not with_room[room]:
-                rooms.pop(at)
-        else:
-            if length not in opened:
-                fitting = sizes[bisect_left(sizes, length):]
-                opened[length] = min(fitting, key=lambda size: cost(size) - rate * (size - length))
-            number, room = len(filled), opened[length]
-            filled.append(0)
-        bins[item], offsets[item] = number, filled[number]
-        filled[number] += length
-        left = room - length
-        if left:
-            if not with_room[left]:
-                insort(rooms, left)
-            with_room[left].append(number)
-    return bins, offsets, np.array(sizes)[np.searchsorted(sizes, filled)]
+    opened: list[int] = []
+
+    def contents(size: int) -> list[tuple[int, int]]:
+        """Lengths in a bin of this size and how many of each."""
+        found, room, at = [], size, len(left) - 1
+        while at >= 0:
+            times = min(room // left[at], len(waiting[left[at]]))
+            found.append((left[at], times))
+            room -= times * left[at]
+            at = min(at, bisect_right(left, room)) - 1 if room < left[at] else at - 1
+        return found
+
+    while left:
+        trials = []
+        for size in sizes[bisect_left(sizes, left[-1]):]:
+            held = contents(size)
+            filled = sum(length * times for length, times in held)
+            shrunk = sizes[bisect_left(sizes, filled)]
+            trials.append((cost(shrunk) / filled, shrunk, held))
+        _, size, held = min(trials)
+        place = 0
+        for length, times in held:
+            for _ in range(times):
+                item = waiting[length].pop()
+                bins[item], offsets[item] = len(opened), place
+                place += length
+            if not waiting[length]:
+                left.pop(bisect_left(left, length))
+        opened.append(size)
+    return bins, offsets, np.array(opened, np.int64)
 
 
 def pack_documents(

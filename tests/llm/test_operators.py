@@ -17,7 +17,7 @@ from mise.llm.chat import conversation_digests, escape, format_conversations, re
 from mise.llm.common import documents
 from mise.llm.minhash import near_duplicates
 from mise.llm.mixing import mix_documents, mix_plan
-from mise.llm.packing import pack_documents
+from mise.llm.packing import best_fit, pack_documents, sequence_cost
 from mise.llm.perplexity import TextModel
 from mise.llm.quality import document_measures, quality_verdicts
 from mise.llm.tokens import SPACE, UnigramCounter, count_tokens
@@ -91,6 +91,18 @@ def test_packing_places_every_token_once(spark):
     assert pack_documents(lengths.limit(0)).count() == 0
 
 
+def test_bin_sizes_are_chosen_by_what_is_left():
+    # Sequences of 700 tokens leave much room in the smallest bin that holds one; nothing shorter can fill it.
+    lengths, sizes = np.full(40, 700), (1024, 2048, 4096, 8192)
+    bins, _, opened = best_fit(lengths, sizes, sequence_cost)
+    smallest = 40 * sequence_cost(1024)
+    assert sum(map(sequence_cost, opened.tolist())) < 0.9 * smallest and set(opened.tolist()) == {4096}
+    assert np.bincount(bins).tolist() == [5] * 8
+    # With short ones to fill it up, the smallest bin is the cheapest.
+    _, _, opened = best_fit(np.array([700, 324] * 40), sizes, sequence_cost)
+    assert max(opened) <= 2048 and sum(opened) == 40 * 1024
+
+
 def test_vectors_match_brute_force(spark):
     random_ = np.random.default_rng(0)
     base = random_.standard_normal((60, 24))
