@@ -386,16 +386,17 @@ def site_wrappers(seen: DataFrame) -> DataFrame:
     Copies of an article count once. A host's layouts are aligned slice by
     slice, and the slices' wrappers again, until one is left.
     """
-    articles = seen.groupBy("host").agg(F.count_distinct("article").alias("articles"))
+    articles = seen.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
     fixed = seen.select("host", "article", F.explode("blocks").alias("b")).select("host", "article", "b.slot", "b.digest").distinct()
     fixed = fixed.groupBy("host", "slot", "digest").agg(F.count("*").alias("holding")).where("holding > 1").join(
         articles, "host").where("2 * holding > articles")
     key = F.concat("slot", F.lit(FIXED), F.col("digest").cast("string"))
-    fixed = fixed.groupBy(F.col("host").alias("h")).agg(F.collect_set(key).alias("fixed"))  # twice a page's blocks at most
+    # Twice a page's blocks at most for each host. Once written, its size is known, so that no host's pages need to meet in a task.
+    fixed = saved(fixed.groupBy(F.col("host").alias("h")).agg(F.collect_set(key).alias("fixed")), "fixed-strings")
     named = F.transform("blocks", lambda b: F.concat(b["slot"], F.lit(FIXED), b["digest"].cast("string")))
     stream = F.transform(F.arrays_zip(named.alias("key"), F.col("blocks.slot").alias("slot")),
                          lambda b: F.when(F.array_contains("fixed", b["key"]), b["key"]).otherwise(b["slot"]))
-    layouts = seen.select("host", "blocks").join(fixed, F.col("host") == F.col("h"), "left").withColumn(
+    layouts = seen.select("host", F.transform("blocks", lambda b: b.dropFields("text", "marked")).alias("blocks")).join(fixed, F.col("host") == F.col("h"), "left").withColumn(
         "fixed", F.coalesce("fixed", F.array().cast("array<string>"))).select("host", stream.alias("stream")).mapInArrow(
         _streams, "host string, slots array<string>, repeated array<array<string>>")
     layouts = saved(layouts.groupBy("host", "slots", "repeated").agg(F.count("*").alias("n")), "layouts")
