@@ -137,7 +137,7 @@ def telling(x: Rows, y: np.ndarray, features: int) -> np.ndarray:
 
 
 class ToxicityModel:
-    """A factorization machine over all hash slots that its examples have."""
+    """A factorization machine over all hash slots that several of its examples have."""
 
     def __init__(self, slots: np.ndarray, machine: FactorizationMachine):
         #: The feature of each slot, or -1.
@@ -153,7 +153,9 @@ class ToxicityModel:
             machine = FactorizationMachine(np.empty(0))
             machine.bias = 30.0 if share == 1 else -30.0
             return cls(np.empty(0, np.int64), machine)
-        rows, labels = Rows.of(texts), labels.astype(np.float32)
+        # What a single example has says nothing about others.
+        shared = np.bincount(np.concatenate(texts), minlength=SLOTS) > 1
+        rows, labels = Rows.of([slots[shared[slots]] for slots in texts]), labels.astype(np.float32)
         slots, features = np.unique(rows.features, return_inverse=True)
         rows = Rows(features, rows.edges)
         return cls(slots, FactorizationMachine(telling(rows, labels, len(slots))).fit(rows, labels))
