@@ -14,7 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mise.llm.common import saved, text_bytes, text_slices, window_hashes
@@ -140,7 +140,8 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         packed = [pa.compress(text.as_buffer(), codec="zstd", asbytes=True) for text in batch["text"]]
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "size": pa.compute.binary_length(batch["text"]), "packed": pa.array(packed, pa.binary())})
+            "doc_id": batch["doc_id"], "text_id": batch["text_id"], "size": pa.compute.binary_length(batch["text"]),
+            "packed": pa.array(packed, pa.binary())})
 
 
 def _texts(rows: pa.RecordBatch) -> Iterator[bytes]:
@@ -156,7 +157,7 @@ def _candidate_runs(length: int):
         for batch in texts:
             for rows in text_slices(batch.take(pa.compute.sort_indices(batch["doc_id"])), "packed"):
                 carried: set[bytes] = set()
-                for doc_id, text in zip(rows["doc_id"], _texts(rows)):
+                for doc_id, text_id, text in zip(rows["doc_id"], rows["text_id"].to_pylist(), _texts(rows)):
                     start, size, gram = gram_runs(text, length)
                     short = (gram >> np.uint64(32)).astype(np.uint32)
                     found = np.flatnonzero(np.searchsorted(known, short, "right") > np.searchsorted(known, short))
@@ -166,7 +167,8 @@ def _candidate_runs(length: int):
                     new = [None if x in carried else x for x in strings]
                     carried.update(strings)
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": pa.array([doc_id.as_py()] * len(found), doc_id.type), "start": start[found],
+                        "doc_id": pa.array([doc_id.as_py()] * len(found), doc_id.type),
+                        "text_id": pa.array([text_id] * len(found), pa.int64()), "start": start[found],
                         "a": keys[:, 0], "b": keys[:, 1], "gram": gram[found].view(np.int64), "string": pa.array(new, pa.binary())})
 
     def group_runs(texts: pa.Table, shared: pa.Table) -> pa.Table:
@@ -176,7 +178,7 @@ def _candidate_runs(length: int):
     return group_runs
 
 
-_RUNS = pa.schema([("start", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("gram", pa.int64()), ("string", pa.binary())])
+_RUNS = pa.schema([("text_id", pa.int64()), ("start", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("gram", pa.int64()), ("string", pa.binary())])
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -276,26 +278,43 @@ def _without_spans(length: int, whole_characters: bool):
                     kept.append(left.decode(errors="ignore").encode() if whole_characters else left)
                     spans.append(int(np.count_nonzero(covered[1:] > covered[:-1])) + int(covered[0]))
                 yield pa.RecordBatch.from_pydict({
-                    "doc": rows["doc_id"], "kept": pa.array(kept, pa.binary()), "spans": pa.array(spans, pa.int64())})
+                    "doc": rows["doc_id"], "of_text": rows["text_id"], "kept": pa.array(kept, pa.binary()),
+                    "spans": pa.array(spans, pa.int64())})
 
     return remove
 
 
+def _text_id(text: Column) -> Column:
+    """Tells the texts of one doc_id apart, should rows repeat it."""
+    return F.xxhash64(text_bytes(text))
+
+
 def _first_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per document its size and checksum, and of those with an earlier equal text, the ids."""
+    """Per document its size and checksum, and the (copy, copied_text) that an earlier document equals."""
     text = text_bytes("text")
-    known = saved(docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256")),
-                  "text-checksums")
+    known = saved(docs.select(
+        "doc_id", _text_id(F.col("text")).alias("text_id"), F.octet_length(text).cast("long").alias("n_bytes"),
+        F.sha2(text, 256).alias("sha256")), "text-checksums")
     first = known.groupBy(F.col("sha256").alias("s")).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = known.join(first, (F.col("sha256") == F.col("s")) & (F.col("doc_id") > F.col("first")))
-    return known, saved(copies.select(F.col("doc_id").alias("copy")), "text-copies")
+    return known, saved(copies.select(F.col("doc_id").alias("copy"), F.col("text_id").alias("copied_text")).distinct(), "text-copies")
+
+
+def _with_findings(rows: DataFrame, copies: DataFrame, shorter: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, text_id, ...) beside what is known of their texts, each row once."""
+    # Rows that repeat a text of their document were shortened alike.
+    shorter = shorter.dropDuplicates(["doc", "of_text"])
+    return rows.join(copies, (F.col("doc_id") == F.col("copy")) & (F.col("text_id") == F.col("copied_text")), "left").join(
+        shorter, (F.col("doc_id") == F.col("doc")) & (F.col("text_id") == F.col("of_text")), "left")
 
 
 def _shortened(docs: DataFrame, known: DataFrame, copies: DataFrame, length: int, whole_characters: bool = False) -> DataFrame:
-    """The documents that share passages with earlier ones, whole copies aside: doc, kept (bytes) and spans."""
+    """The documents that share passages with earlier ones, whole copies aside: doc, of_text, kept (bytes) and spans."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", text_bytes("text").alias("text")).where(F.octet_length("text") >= length).join(
-        copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    # A document without an id is neither earlier nor later than others.
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", _text_id(F.col("text")).alias("text_id"), text_bytes("text").alias("text")).where(
+        F.octet_length("text") >= length).join(
+        copies, (F.col("doc_id") == F.col("copy")) & (F.col("text_id") == F.col("copied_text")), "left_anti")
     n_bytes = known.agg(F.sum("n_bytes")).first()[0] or 0
     # A window of w hashes has a new least one every (w + 1) / 2 places on average.
     shards = max(1, -(-n_bytes * 2 // (length - GRAM + 2) // SHARD_GRAMS))
@@ -308,20 +327,21 @@ def _shortened(docs: DataFrame, known: DataFrame, copies: DataFrame, length: int
         .repartition(shards, "shard").mapInArrow(_shared_grams, "doc long, grams binary")
     )
     # Texts are shuffled twice, so they travel compressed.
-    packed = texts.mapInArrow(_compressed, f"doc_id {id_type}, size int, packed binary")
+    packed = texts.mapInArrow(_compressed, f"doc_id {id_type}, text_id long, size int, packed binary")
     runs = saved(
         packed.withColumn("group", group).groupBy("group").cogroup(saved(shared, "shared-grams").groupBy("doc")).applyInArrow(
-            _candidate_runs(length), f"doc_id {id_type}, start long, a long, b long, gram long, string binary"), "candidate-runs")
+            _candidate_runs(length), f"doc_id {id_type}, text_id long, start long, a long, b long, gram long, string binary"), "candidate-runs")
     total = runs.agg(F.sum(F.octet_length("string"))).first()[0] or 0
     shards = max(1, -(-total // SHARD_BYTES))
     firsts = saved(
         runs.where("string IS NOT NULL").select(
             F.pmod("gram", F.lit(shards)).alias("shard"), "a", "b", F.col("doc_id").alias("owner"), "string")
         .repartition(shards, "shard").mapInArrow(_sorted_strings(length), f"a long, b long, first {id_type}, mask long"), "first-owners")
-    removed = runs.select("doc_id", "start", "a", "b").join(firsts, ["a", "b"]).where("first < doc_id").groupBy(
-        F.col("doc_id").alias("d")).agg(F.collect_list(F.struct("start", "mask")).alias("runs"))
-    return packed.join(removed, F.col("doc_id") == F.col("d")).select("doc_id", "size", "packed", "runs").mapInArrow(
-        _without_spans(length, whole_characters), f"doc {id_type}, kept binary, spans long")
+    removed = runs.select("doc_id", "text_id", "start", "a", "b").join(firsts, ["a", "b"]).where("first < doc_id").groupBy(
+        F.col("doc_id").alias("d"), F.col("text_id").alias("t")).agg(F.collect_list(F.struct("start", "mask")).alias("runs"))
+    return packed.join(removed, (F.col("doc_id") == F.col("d")) & (F.col("text_id") == F.col("t"))).select(
+        "doc_id", "text_id", "size", "packed", "runs").mapInArrow(
+        _without_spans(length, whole_characters), f"doc {id_type}, of_text long, kept binary, spans long")
 
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -330,14 +350,16 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     A byte goes if a string of ``length`` bytes that covers it also starts in a
     document with a smaller doc_id; texts are UTF-8 and judged as they came.
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and
-    kept_sha256. NULL texts are empty; shorter texts lose nothing.
+    kept_sha256, in one row per row of ``docs``. NULL texts are empty; shorter
+    texts and those with a NULL doc_id lose nothing. Rows that repeat a doc_id
+    are judged alone and take nothing from each other.
     """
     known, copies = _first_copies(docs)
     shorter = saved(_shortened(docs, known, copies, length).select(
-        "doc", F.octet_length("kept").cast("long").alias("left"), "spans", F.sha2("kept", 256).alias("kept_sha256")), "shortened")
+        "doc", "of_text", F.octet_length("kept").cast("long").alias("left"), "spans", F.sha2("kept", 256).alias("kept_sha256")), "shortened")
     whole_copy = F.col("copy").isNotNull() & (F.col("n_bytes") >= length)
     return (
-        known.join(copies.distinct(), F.col("doc_id") == F.col("copy"), "left").join(shorter, F.col("doc_id") == F.col("doc"), "left")
+        _with_findings(known, copies, shorter)
         .select(
             "doc_id", "n_bytes",
             F.when(whole_copy, F.col("n_bytes")).otherwise(F.coalesce(F.col("n_bytes") - F.col("left"), F.lit(0))).alias("n_removed"),
@@ -349,17 +371,18 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` with the passages removed that earlier documents have; n_chars, if there is one, follows.
 
-    Characters of which a part goes are dropped whole. Rows stay, if need be with an empty text.
+    Characters of which a part goes are dropped whole. Rows stay, if need be with an empty text,
+    those that repeat a doc_id included.
     """
     known, copies = _first_copies(docs)
-    shorter = saved(_shortened(docs, known, copies, length, whole_characters=True).select("doc", "kept"), "shortened")
+    shorter = saved(_shortened(docs, known, copies, length, whole_characters=True).select("doc", "of_text", "kept"), "shortened")
     text = (
         F.when(F.col("copy").isNotNull() & (F.octet_length("row.text") >= length), F.lit(""))
         .otherwise(F.coalesce(F.col("kept").cast("string"), F.col("row.text")))
     )
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(
-        copies.distinct(), F.col("doc_id") == F.col("copy"), "left").join(shorter, F.col("doc_id") == F.col("doc"), "left").select(
-        F.col("row").withField("text", text).alias("row"))
+    rows = _with_findings(
+        docs.select("doc_id", _text_id(F.col("text")).alias("text_id"), F.struct("*").alias("row")), copies, shorter,
+    ).select(F.col("row").withField("text", text).alias("row"))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         rows = rows.select(F.col("row").withField("n_chars", F.char_length("row.text").cast(kind)).alias("row"))

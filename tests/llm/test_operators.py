@@ -180,6 +180,24 @@ def test_repeated_passages_match_brute_force(spark):
     assert kept[3].text == "" and kept[0].text == long and kept[7].text is None and kept[2].n_chars == len(kept[2].text)
 
 
+def test_passages_of_repeated_rows(spark):
+    # Made-up rows: an identical pair, two texts of one doc_id, and two rows without one.
+    shared = " ".join(words(1, 40))
+    other = " ".join(words(2, 40))
+    rows = [(1, shared), (2, f"{shared} end"), (2, f"{shared} end"), (2, f"{other} {shared}"), (2, other), (2, shared),
+            (2, shared), (3, f"{other}!"), (None, shared), (None, shared)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, text_id string")
+    left = [(1, shared), (2, " end"), (2, " end"), (2, f"{other} "), (2, other), (2, ""), (2, ""), (3, "!"), (None, shared), (None, shared)]
+
+    def ordered(pairs):
+        return sorted(pairs, key=str)
+
+    assert ordered((r.doc_id, r.text) for r in passages.without_repeated_passages(docs).collect()) == ordered(left)
+    found = passages.repeated_passages(docs).collect()
+    assert ordered((r.doc_id, r.kept_sha256) for r in found) == ordered((i, sha256(t.encode()).hexdigest()) for i, t in left)
+    assert passages.repeated_passages(docs.limit(0)).count() == passages.without_repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_words_that_count_only_together_are_learned(spark):
     # Made-up texts: the label says whether "red" and "fox" are both there or both missing, so neither word tells anything alone.
     texts, labels = [], []
