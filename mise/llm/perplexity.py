@@ -14,7 +14,6 @@ repetition cheap, so that it falls below the usual perplexity.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from zlib import crc32
@@ -43,8 +42,8 @@ def plain_counts(n_words: int, n_symbols: int, n_repeated: int) -> bool:
     return 10 * n_symbols <= n_words and 100 * n_repeated <= 30 * n_words
 
 
-def is_plain(text: bytes, words: list[bytes]) -> bool:
-    return plain_counts(len(words), len(text) - len(text.translate(None, SYMBOLS)), repeated_words(WordIds().of(words)))
+def count_symbols(text: bytes) -> int:
+    return len(text) - len(text.translate(None, SYMBOLS))
 
 
 def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -82,28 +81,31 @@ def earlier(keys: np.ndarray) -> np.ndarray:
 
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        by_lang: dict[str | None, Counter] = {}
-        pairs: dict[str | None, list[np.ndarray]] = {}
+        known: dict[str | None, WordIds] = {}
+        plain: dict[str | None, list[np.ndarray]] = {}
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             text = text.as_py()
-            words = text.split()
-            if is_plain(text, words):
-                by_lang.setdefault(lang, Counter()).update(words)
-                classes = word_classes(words)
-                pairs.setdefault(lang, []).append(classes[:-1] * CLASSES + classes[1:])
-        for lang, counts in by_lang.items():
-            if counts:
-                grams, sizes = word_grams(list(counts))
-                weights = np.repeat(np.fromiter(counts.values(), np.int64, len(counts)), sizes)
-                distinct, where = np.unique(grams, return_inverse=True)
-                totals = np.bincount(where, weights).astype(np.int64)
-                yield pa.RecordBatch.from_pydict(
-                    {"lang": pa.array([lang] * len(distinct), pa.string()), "of_words": pa.array(np.zeros(len(distinct), bool)),
-                     "gram": distinct, "n": totals})
-                distinct, totals = np.unique(np.concatenate(pairs[lang]), return_counts=True)
-                yield pa.RecordBatch.from_pydict(
-                    {"lang": pa.array([lang] * len(distinct), pa.string()), "of_words": pa.array(np.ones(len(distinct), bool)),
-                     "gram": distinct, "n": totals})
+            ids = known.setdefault(lang, WordIds()).of(text.split())
+            if len(ids) and plain_counts(len(ids), count_symbols(text), repeated_words(ids)):
+                plain.setdefault(lang, []).append(ids)
+        for lang, texts in plain.items():
+            words = list(known[lang])
+            grams, sizes = word_grams(words)
+            uses = np.bincount(np.concatenate(texts), minlength=len(words))
+            yield _summed(lang, False, grams, np.repeat(uses, sizes))
+            classes = word_classes(words)
+            pairs = np.concatenate([classes[ids[:-1]] * CLASSES + classes[ids[1:]] for ids in texts])
+            yield _summed(lang, True, pairs, np.ones(len(pairs)))
+
+
+def _summed(lang: str | None, of_words: bool, grams: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """One row for each distinct value of ``grams`` whose ``n`` add up to something."""
+    distinct, where = np.unique(grams, return_inverse=True)
+    totals = np.bincount(where, n, len(distinct)).astype(np.int64)
+    distinct, totals = distinct[totals > 0], totals[totals > 0]
+    return pa.RecordBatch.from_pydict({
+        "lang": pa.array([lang] * len(distinct), pa.string()), "of_words": pa.array(np.full(len(distinct), of_words)),
+        "gram": distinct, "n": totals})
 
 
 def _units(gram: Column) -> Column:

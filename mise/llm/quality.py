@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mise.llm.common import SYMBOLS, WordIds, repeated_words, saved, text_bytes
-from mise.llm.perplexity import TextModel, plain_counts, word_classes
+from mise.llm.common import WordIds, repeated_words, saved, text_bytes
+from mise.llm.perplexity import TextModel, count_symbols, plain_counts, word_classes
 
 #: Distinct words that a task remembers; beyond that it starts anew.
 KNOWN_WORDS = 1_000_000
@@ -27,7 +28,7 @@ def text_measures(text: bytes, words: list[bytes], numbers: np.ndarray) -> tuple
     return (
         len(words),
         len(b"".join(words).decode(errors="replace")),
-        len(text) - len(text.translate(None, SYMBOLS)),
+        count_symbols(text),
         len(lines) - len(set(lines)),
         repeated_words(numbers),
     )
@@ -39,9 +40,11 @@ def document_measures(docs: DataFrame, model: TextModel) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str | None, WordIds] = {}
+        # Per language and word number: the word's cost, its scored units and its class.
+        costs: dict[str | None, tuple[np.ndarray, ...]] = {}
         for batch in batches:
             if sum(map(len, known.values())) > KNOWN_WORDS:
-                known = {}
+                known, costs = {}, {}
             rows, numbers = [], []
             langs = batch["lang"].to_pylist()
             for lang, text in zip(langs, batch["text"]):
@@ -50,7 +53,10 @@ def document_measures(docs: DataFrame, model: TextModel) -> DataFrame:
                 numbers.append(known.setdefault(lang, WordIds()).of(words))
                 rows.append(text_measures(text, words, numbers[-1]))
             model = shared.value
-            costs = {lang: (*model.word_costs(lang, list(ids)), word_classes(list(ids))) for lang, ids in known.items()}
+            for lang, ids in known.items():
+                before = costs.get(lang, (np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)))
+                new = list(islice(ids, len(before[0]), None))
+                costs[lang] = tuple(map(np.append, before, (*model.word_costs(lang, new), word_classes(new))))
             nats = [
                 model.text_cost(lang, ids, costs[lang][0][ids], costs[lang][2][ids], plain_counts(n_words, n_symbols, n_repeated))
                 for lang, ids, (n_words, _, n_symbols, _, n_repeated) in zip(langs, numbers, rows)
