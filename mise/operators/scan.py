@@ -62,6 +62,7 @@ def ordered_scan(
     lag: Sequence[str] = (),
     max_before: Sequence[str] = (),
     sum_through: Sequence[str] = (),
+    or_before: Sequence[str] = (),
     split: bool | None = None,
 ) -> DataFrame:
     """Adds per-row results of a scan over each group in ascending order.
@@ -79,6 +80,8 @@ def ordered_scan(
       over all earlier rows of the group (NULL if none or all NULL).
     * ``<c>_sum_through`` for each ``c`` in ``sum_through``: sum of ``c``
       over the rows up to and including this one (NULL values skipped).
+    * ``<c>_or_before`` for each ``c`` in ``or_before``: the bits that ``c``
+      has set on any earlier row of the group (NULL if none or all NULL).
 
     ``split`` chooses the plan; by default it is the outcome of
     :func:`has_hot_group` on ``df`` with the session's group limit.
@@ -87,11 +90,11 @@ def ordered_scan(
     if split is None:
         split = has_hot_group(df, group, max_group_rows(df))
     if split:
-        return _split_scan(df, group, order, lag, max_before, sum_through)
-    return _window_scan(df, group, order, lag, max_before, sum_through)
+        return _split_scan(df, group, order, lag, max_before, sum_through, or_before)
+    return _window_scan(df, group, order, lag, max_before, sum_through, or_before)
 
 
-def _window_scan(df, group, order, lag, max_before, sum_through) -> DataFrame:
+def _window_scan(df, group, order, lag, max_before, sum_through, or_before) -> DataFrame:
     """The plain plan: one window partition per group."""
     w = Window.partitionBy(*group).orderBy(*_asc(order))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -102,10 +105,11 @@ def _window_scan(df, group, order, lag, max_before, sum_through) -> DataFrame:
         *[F.lag(c).over(w).alias(f"prev_{c}") for c in lag],
         *[F.max(c).over(before).alias(f"{c}_max_before") for c in max_before],
         *[F.sum(c).over(through).alias(f"{c}_sum_through") for c in sum_through],
+        *[F.bit_or(c).over(before).alias(f"{c}_or_before") for c in or_before],
     )
 
 
-def _split_scan(df, group, order, lag, max_before, sum_through) -> DataFrame:
+def _split_scan(df, group, order, lag, max_before, sum_through, or_before) -> DataFrame:
     """The plan for hot groups: range chunks, local windows, carried summaries."""
     keyed = df.withColumn(_GROUP, F.struct(*[F.col(g) for g in group]))
     ranged = keyed.repartitionByRange(*_asc(group + order)).checkpoint(eager=True)
@@ -120,6 +124,7 @@ def _split_scan(df, group, order, lag, max_before, sum_through) -> DataFrame:
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in lag],
         *[F.max(c).over(before).alias(f"_max_{c}") for c in max_before],
         *[F.sum(c).over(through).alias(f"_sum_{c}") for c in sum_through],
+        *[F.bit_or(c).over(before).alias(f"_or_{c}") for c in or_before],
     )
 
     summary_aggs = [F.lit(1).alias("_one")]
@@ -130,6 +135,7 @@ def _split_scan(df, group, order, lag, max_before, sum_through) -> DataFrame:
         )
     summary_aggs += [F.max(c).alias(f"_cmax_{c}") for c in max_before]
     summary_aggs += [F.sum(c).alias(f"_csum_{c}") for c in sum_through]
+    summary_aggs += [F.bit_or(c).alias(f"_cor_{c}") for c in or_before]
     summaries = local.groupBy(_GROUP, _CHUNK).agg(*summary_aggs)
 
     ws = Window.partitionBy(_GROUP).orderBy(_CHUNK)
@@ -141,6 +147,7 @@ def _split_scan(df, group, order, lag, max_before, sum_through) -> DataFrame:
         *([F.lag("_last").over(ws).alias("_carry_last")] if lag else []),
         *[F.max(f"_cmax_{c}").over(earlier).alias(f"_carry_max_{c}") for c in max_before],
         *[F.sum(f"_csum_{c}").over(earlier).alias(f"_carry_sum_{c}") for c in sum_through],
+        *[F.bit_or(f"_cor_{c}").over(earlier).alias(f"_carry_or_{c}") for c in or_before],
     )
 
     joined = local.join(carries, [_GROUP, _CHUNK], "inner")
@@ -160,4 +167,8 @@ def _split_scan(df, group, order, lag, max_before, sum_through) -> DataFrame:
             .otherwise(F.coalesce(local_sum, F.lit(0)) + F.coalesce(carry_sum, F.lit(0)))
             .alias(f"{c}_sum_through")
         )
+    for c in or_before:
+        local_bits, carry_bits = F.col(f"_or_{c}"), F.col(f"_carry_or_{c}")
+        both = local_bits.bitwiseOR(carry_bits)
+        out.append(F.coalesce(both, local_bits, carry_bits).alias(f"{c}_or_before"))
     return joined.select(*out)

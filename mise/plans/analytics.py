@@ -486,8 +486,13 @@ def recipe_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.recipe_clusters(read_actions(spark, tables_dir))
 
 
+def next_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted next action at every point of each recipe, and after its end."""
+    return ml.next_actions(read_actions(spark, tables_dir))
+
+
 def next_action_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A next-action classifier's accuracy on training and held-out recipes."""
+    """The next-action classifier's accuracy on training and held-out recipes."""
     return ml.next_action_model(read_actions(spark, tables_dir))
 
 

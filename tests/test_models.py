@@ -46,6 +46,29 @@ def test_next_action_model_learns_a_fixed_order(spark):
     assert held.examples > 0 and held.accuracy == 1.0 and held.baseline_accuracy < 0.5
 
 
+def test_next_actions_depend_on_the_whole_history(spark):
+    # Made-up recipes whose last step follows from their first, three rows earlier.
+    rows = [(f"v{i:03d}", 10 * j, 10 * j + 5, step, "onion") for i in range(200)
+            for j, step in enumerate([("boil", "chill")[i % 2], "add", "stir", ("drain", "serve")[i % 2]])]
+    # One recipe that stops before its last step, one row without an action, and one without a video.
+    rows += [("open", 10 * j, 10 * j + 5, step, "onion") for j, step in enumerate(["chill", "add", "stir"])]
+    rows += [("odd", 0, 1, "add", None), ("odd", 5, 6, None, None), (None, 0, 1, "add", "salt")]
+    actions = spark.createDataFrame(rows, ACTION_SCHEMA)
+    for limit in (None, "1"):
+        if limit:
+            spark.conf.set("mise.scan.maxGroupRows", limit)
+        try:
+            found = models.next_actions(actions).collect()
+        finally:
+            spark.conf.unset("mise.scan.maxGroupRows")
+        assert len(found) == 200 * 4 + 3 + 2
+        last = [r for r in found if r.held_out and r.action in ("drain", "serve")]
+        assert last and all(r.predicted_action == r.action and 0.5 < r.probability <= 1 for r in last)
+        assert [r.predicted_action for r in found if r.video_id == "open" and r.upcoming] == ["serve"]
+    assert models.next_actions(actions.limit(0)).count() == 0
+    assert {r.predicted_action for r in models.next_actions(actions.where("action = 'add'")).collect()} <= {None, "add"}
+
+
 def test_embeddings_cover_frequent_ingredients(spark):
     rows, _ = _families()
     out = models.ingredient_embeddings(spark.createDataFrame(rows, ACTION_SCHEMA), dimensions=8).collect()

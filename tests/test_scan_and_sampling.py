@@ -24,7 +24,7 @@ rows_strategy = st.lists(
 @given(rows=rows_strategy, split=st.booleans())
 def test_scan_equals_window(spark, rows, split):
     df = spark.createDataFrame(rows, "g string, t int, x int").repartition(7)
-    got = ordered_scan(df, ["g"], ["t"], lag=["x"], max_before=["x"], sum_through=["x"], split=split)
+    got = ordered_scan(df, ["g"], ["t"], lag=["x"], max_before=["x"], sum_through=["x"], or_before=["x"], split=split)
     w = Window.partitionBy("g").orderBy("t")
     want = df.select(
         "*",
@@ -32,6 +32,7 @@ def test_scan_equals_window(spark, rows, split):
         F.lag("x").over(w).alias("prev_x"),
         F.max("x").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("x_max_before"),
         F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("x_sum_through"),
+        F.bit_or("x").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("x_or_before"),
     )
     assert_same_rows(spark_rows(got), spark_rows(want))
 
