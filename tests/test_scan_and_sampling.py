@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mise.operators.recipes import sample_whole_recipes
-from mise.operators.scan import ordered_scan
+from mise.operators.scan import DEFAULT_MAX_GROUP_ROWS, MAX_GROUP_ROWS_CONF, hot_groups, ordered_scan
 from mise.schema import ACTION_SCHEMA
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -37,6 +37,20 @@ def test_scan_equals_window(spark, rows, split):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+def test_only_groups_over_the_limit_are_split(spark):
+    rows = [("big", t, t) for t in range(40)] + [(None, t, -t) for t in range(30)] + [("small", t, 2 * t) for t in range(10)]
+    df = spark.createDataFrame(rows, "g string, t int, x int")
+    spark.conf.set(MAX_GROUP_ROWS_CONF, "20")
+    try:
+        assert {r.g for r in hot_groups(df, ["g"]).collect()} == {"big", None}
+        got = ordered_scan(df, ["g"], ["t"], lag=["x"], sum_through=["x"])
+        written = {f.rsplit("/", 1)[0] for f in got.inputFiles() if "scan-chunks" in f}
+        assert {r.g for r in spark.read.parquet(*written).select("g").distinct().collect()} == {"big", None}
+    finally:
+        spark.conf.set(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS))
+    assert_same_rows(spark_rows(got), spark_rows(ordered_scan(df, ["g"], ["t"], lag=["x"], sum_through=["x"], split=False)))
+
+
 def test_sample_keeps_whole_recipes(spark, small_dir):
     actions = spark.read.parquet(f"{small_dir}/recipe_actions.parquet")
     videos = actions.where(F.col("video_id").isNotNull()).select("video_id").distinct().count()
