@@ -124,3 +124,10 @@ def test_pairs_of_a_wide_recipe_come_from_several_slices(spark):
     pairs = recipe_ingredient_pairs(sets, slice_size=10)
     assert pairs.where("video_id = 'wide'").select("slice").distinct().count() > 3
     assert pairs.count() == pairs.distinct().count() == 60 * 59 // 2 + 3
+
+
+def test_clusters_read_the_recipes_written_once(spark):
+    rows = [(f"v{n}", t, t + 1, "add", ("salt", "egg")[n % 2]) for n in range(20) for t in range(3)]
+    clusters = models.recipe_clusters(spark.createDataFrame(rows, ACTION_SCHEMA), k=2)
+    assert clusters.inputFiles() and all("recipe-tokens" in f for f in clusters.inputFiles())
+    assert clusters.count() == 20
