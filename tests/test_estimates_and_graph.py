@@ -187,3 +187,16 @@ def test_similar_pairs_find_near_copies(spark):
     # Member 0 against each other member of a family has Jaccard 9/11; the rest 8/12.
     assert sum(j > 0.8 for j in found.values()) >= 0.9 * 60
     _check_pairs(found, sets)
+
+
+def test_similar_pairs_of_many_equal_recipes_are_formed_last(spark):
+    sets = {f"v{i:03d}": {"salt", "water", "flour", "yeast", "oil", *(["sugar"] if i % 3 == 0 else [])} for i in range(90)}
+    rows = [(v, 0, 1, "add", x) for v, items in sets.items() for x in items]
+    pairs = approx_similar_recipe_pairs(spark.createDataFrame(rows, ACTION_SCHEMA), bands=40, rows=1)
+    expected = {(x, y, len(sets[x] & sets[y]) / len(sets[x] | sets[y])) for x, y in itertools.combinations(sorted(sets), 2)}
+    found = [tuple(r) for r in pairs.collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    # Once recipes are paired, nothing is shuffled any more.
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    executed = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Exchange" not in executed.split("Generate")[0]
