@@ -58,3 +58,11 @@ def test_union_measures(log):
     assert peaks["touch"] == (2, 10) and peaks["same"] == (2, 0) and peaks["gap"] == (1, 0)
     pairs = {r.video_id: (r.rows, r.pairs) for r in iv.overlap_pair_counts(log).collect()}
     assert pairs["nested"] == (3, 2) and pairs["touch"] == (2, 1) and pairs["gap"] == (2, 0)
+
+
+def test_sorted_listing_compares_rows_once(spark):
+    rows = [("v", 0, 5, "add", "salt"), ("v", 3, 4, "stir", None), ("u", 0, 2, "cut", None), ("u", 1, 2, "mix", None)]
+    listing = iv.overlapping_actions(spark.createDataFrame(rows, ACTION_SCHEMA), ordered=True)
+    assert [tuple(r) for r in listing.collect()] == [("u", 1, 2, "mix", None, 0, 2), ("v", 3, 4, "stir", None, 0, 5)]
+    # Sorting reads its input twice, so the comparison must lie before it.
+    assert "Window" not in listing._jdf.queryExecution().executedPlan().toString()
