@@ -145,3 +145,15 @@ def test_report_entries_match_its_json(spark, tables):
         for rank, x in enumerate((value or {}).get("ingredientsStats", []), 1):
             expected.append((figure, rank, x["ingredient"], None, None, None, x["recipeCount"], x["distinctRecipeCount"]))
     assert_same_rows(spark_rows(report_rows(report)), expected)
+
+
+def test_refresh_reads_the_export_lines_once_for_all_its_steps(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([("a", 1, "v1,0,1,add,Salt"), ("a", 2, "v1,x,1,add,egg")], "file_name string, line_no bigint, line string")
+    files = spark.sql("SELECT 'a' AS file_name, timestamp'2026-03-01' AS arrived_at")
+    actions = spark.createDataFrame([("v2", 0, 1, "add", "egg")], "video_id string, start_time bigint, end_time bigint, action string, ingredient string")
+    merged, clean = [], jobs.clean_actions
+    monkeypatch.setattr(jobs, "clean_actions", lambda table, good, log: merged.append(good) or clean(table, good, log))
+    table = jobs.refresh_clean_actions(spark, actions, lines, files, f"{tmp_path}/clean", f"{tmp_path}/bad")
+    assert {tuple(r) for r in table.collect()} == {("v1", 0, 1, "add", "salt"), ("v2", 0, 1, "add", "egg")}
+    # Parsing and leaving out repeated deliveries lie before what is merged.
+    assert "Join" not in merged[0]._jdf.queryExecution().optimizedPlan().toString()
