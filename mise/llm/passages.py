@@ -190,12 +190,15 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     already, and k and this rank give the order.
     """
     n = len(text)
-    padded = np.concatenate([text, np.zeros(depth, np.uint8)])
+    padded = np.concatenate([text, np.zeros(max(depth, 8), np.uint8)])
     change = np.flatnonzero(np.append(text[1:] != text[:-1], True))  # the last byte of each run of equal bytes
     after = change[np.searchsorted(change, np.arange(n))] + 1  # the first suffix with another byte
     smaller = padded[after] > text
     windows = np.ndarray((n,), f"S{depth}", padded.tobytes(), strides=(1,))
     direct = np.flatnonzero(smaller)
+    # Integers sort much faster than strings, and the first eight bytes settle most of the order.
+    heads = np.ndarray((n,), ">u8", padded.tobytes(), strides=(1,))
+    direct = direct[np.argsort(heads[direct].astype(np.uint64))]
     direct = direct[np.argsort(windows[direct], kind="stable")]
     order, rank = np.empty(n, np.int64), np.empty(n + 1, np.int64)
     rank[n] = -1  # the empty suffix
