@@ -8,14 +8,18 @@ output. The result therefore doesn't depend on which stream runs ahead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mise.functions.parsing import split_terms
 from mise.schema import INGREDIENT, VIDEO_ID
+from mise.sources.stash import stash
 from mise.streaming.exports import _start, landed_files, parsed_stream, write_batch
 
+#: Recipes that arrive in the first stretch of time a waiting search looks at, about.
+FIRST_STRETCH = 1_000
+
 
 def exported_recipes(files: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The recipes of whole files (``file_name``, ``text``): when each arrived and its distinct ingredients."""
@@ -24,20 +28,47 @@ def exported_recipes(files: DataFrame, deliveries: DataFrame) -> DataFrame:
         deliveries.select("file_name", "arrived_at"), "file_name")
 
 
+def _signature(words: Column) -> Column:
+    """64 bits with one set for each word of an array, by its hash: a set's bits include those of its subsets."""
+    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(x), F.lit(64)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseOR(bit(x)))
+
+
 def first_answers(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     """Per request its first recipe, by arrival, file and video, that arrived since and has all its terms.
 
     Each request is compared only with the recipes that have its rarest term
-    among ``recipes``, and with none if one of its terms is in no recipe.
+    among ``recipes``, and with none if one of its terms is in no recipe. Most
+    are answered soon, so requests look at a short stretch of time first, in
+    which about ``FIRST_STRETCH`` recipes arrive; only those still waiting look
+    at longer ones.
     """
-    by_ingredient = recipes.withColumn("key", F.explode("ingredients"))
+    at = F.unix_micros("arrived_at")
+    begin, end, n = recipes.agg(F.min(at), F.max(at), F.count(F.lit(1))).first()
+    by_ingredient = recipes.withColumn("has", _signature(F.col("ingredients"))).withColumn("key", F.explode("ingredients"))
     counts = by_ingredient.groupBy(F.col("key").alias("term")).agg(F.count("*").alias("n"))
     asked = requests.select("request_id", "requested_at", "terms", F.explode("terms").alias("term")).join(counts, "term", "left")
-    rarest = asked.groupBy("request_id", "requested_at", "terms").agg(
-        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term")).alias("rarest")).where("rarest.n > 0")
-    return rarest.join(by_ingredient, F.col("rarest.term") == F.col("key")).where(
-        (F.col("arrived_at") >= F.col("requested_at")) & (F.size(F.array_except("terms", "ingredients")) == 0)
-    ).groupBy("request_id").agg(F.min(F.struct("arrived_at", "file_name", VIDEO_ID)).alias("first")).select("request_id", "first.*")
+    waiting = stash(asked.groupBy("request_id", "requested_at", "terms").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term")).alias("rarest")).where("rarest.n > 0").select(
+        "request_id", "requested_at", "terms", F.col("rarest.term").alias("key"), _signature(F.col("terms")).alias("needs")), "waiting-searches")
+    begin, span = begin or 0, (end or 0) - (begin or 0)
+    since = F.greatest(F.unix_micros("requested_at") - begin, F.lit(0))
+    stretch = span * FIRST_STRETCH // max(n, 1) + 1
+    answers = None
+    while True:
+        # A stretch and the next one hold all that arrived up to the end of both, so what is found there comes first.
+        own = F.floor(since / stretch)
+        looking = waiting.withColumn("stretch", F.explode(F.array(own, own + 1)))
+        found = looking.join(by_ingredient.withColumn("stretch", F.floor((at - begin) / stretch)), ["key", "stretch"]).where(
+            (F.col("arrived_at") >= F.col("requested_at")) & (F.col("has").bitwiseAND(F.col("needs")) == F.col("needs"))
+            & (F.size(F.array_except("terms", "ingredients")) == 0)
+        ).groupBy("request_id").agg(F.min(F.struct("arrived_at", "file_name", VIDEO_ID)).alias("first")).select("request_id", "first.*")
+        if stretch > span:
+            return found if answers is None else answers.unionByName(found)
+        found = stash(found, "answered-searches")
+        answers = found if answers is None else answers.unionByName(found)
+        waiting = waiting.join(found, "request_id", "left_anti")
+        stretch *= 16
 
 
 def recipe_alerts(
