@@ -46,6 +46,15 @@ def test_next_action_model_learns_a_fixed_order(spark):
     assert held.examples > 0 and held.accuracy == 1.0 and held.baseline_accuracy < 0.5
 
 
+def test_context_features_keep_history_apart(spark):
+    # Made-up contexts that differ in one bit of their history, the sign bit too.
+    rows = [("add", "salt", 0), ("add", "salt", 1), ("add", "salt", -2**63), (None, None, None)]
+    out = models.with_context_features(spark.createDataFrame(rows, "prev_action string, prev_ingredient string, history long")).collect()
+    places = [set(np.flatnonzero(r.features.toArray())) for r in out]
+    assert places[1] - places[0] == {models.CONTEXT_FEATURES} and places[2] - places[0] == {models.CONTEXT_FEATURES + 63}
+    assert len(places[0]) == len(places[3]) == 2
+
+
 def test_next_actions_depend_on_the_whole_history(spark):
     # Made-up recipes whose last step follows from their first, three rows earlier.
     rows = [(f"v{i:03d}", 10 * j, 10 * j + 5, step, "onion") for i in range(200)
