@@ -46,6 +46,16 @@ def test_next_action_model_learns_a_fixed_order(spark):
     assert held.examples > 0 and held.accuracy == 1.0 and held.baseline_accuracy < 0.5
 
 
+def test_next_action_accuracy_keeps_counts_and_not_predictions(spark, monkeypatch):
+    # Made-up recipes: the second step is always the same, so each action has one row per split.
+    kept, stash = [], models.stash
+    monkeypatch.setattr(models, "stash", lambda *args: kept.append(stash(*args)) or kept[-1])
+    rows = [(f"v{i:03d}", 10 * j, 10 * j + 5, step, "onion") for i in range(50) for j, step in enumerate(["chop", "add", "stir"])]
+    result = models.next_action_model(spark.createDataFrame(rows, ACTION_SCHEMA)).collect()
+    assert sum(r.examples for r in result) == 100 and all(r.accuracy == 1.0 and r.baseline_accuracy == 0.5 for r in result)
+    assert kept[-1].count() == 4
+
+
 def test_context_features_keep_history_apart(spark):
     # Made-up contexts that differ in one bit of their history, the sign bit too.
     rows = [("add", "salt", 0), ("add", "salt", 1), ("add", "salt", -2**63), (None, None, None)]
