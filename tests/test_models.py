@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.feature import HashingTF
 
 from mise.operators import models
 from mise.operators.ingredients import recipe_ingredient_pairs
@@ -56,13 +57,15 @@ def test_next_action_accuracy_keeps_counts_and_not_predictions(spark, monkeypatc
     assert kept[-1].count() == 4
 
 
-def test_context_features_keep_history_apart(spark):
-    # Made-up contexts that differ in one bit of their history, the sign bit too.
-    rows = [("add", "salt", 0), ("add", "salt", 1), ("add", "salt", -2**63), (None, None, None)]
+def test_context_features_hold_the_previous_row_and_the_history(spark):
+    # Made-up contexts, with the sign bit of the history and without a previous ingredient.
+    rows = [("add", "salt", 0), ("add", "salt", 5), ("add", None, -2**63)]
     out = models.with_context_features(spark.createDataFrame(rows, "prev_action string, prev_ingredient string, history long")).collect()
-    places = [set(np.flatnonzero(r.features.toArray())) for r in out]
-    assert places[1] - places[0] == {models.CONTEXT_FEATURES} and places[2] - places[0] == {models.CONTEXT_FEATURES + 63}
-    assert len(places[0]) == len(places[3]) == 2
+    place = HashingTF(numFeatures=models.CONTEXT_FEATURES, binary=True).indexOf
+    for row, bits in zip(out, ([], [0, 2], [63])):
+        known = ["prev_action add", f"prev_ingredient {row.prev_ingredient or ''}", *[f"history {k}" for k in bits]]
+        assert set(np.flatnonzero(row.features.toArray())) == {place(text) for text in known}
+        assert row.features.toArray().max() == 1
 
 
 def test_next_actions_depend_on_the_whole_history(spark):
